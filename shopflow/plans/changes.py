@@ -96,30 +96,37 @@ def order_images(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
                          keep=["change_seq", "change_ts", "row_index"])
 
 
-def order_facts(changes: DataFrame, with_timing: bool = False) -> DataFrame:
-    """The order fact table, one row per order id.
-
-    The latest insert of an id wins (largest change_seq, then the last row
-    of that entry). ``total_amount`` is the decimal text as DOUBLE (null when
-    not a number); ``create_date`` and ``create_hour`` are cut from
-    ``create_time`` text; ``consignee_tel`` is masked. With ``with_timing``
-    the result also carries the kept insert's ``change_seq``, ``change_ts``
-    and ``row_index``.
-    """
-    latest = latest_by_key(order_images(changes), ["id"], ["change_seq", "row_index"])
-    facts = latest.select(
+def finish_orders(rows: DataFrame, with_timing: bool = False) -> DataFrame:
+    """Order rows (one string column per order field) to fact columns:
+    ``total_amount`` is the decimal text as DOUBLE (null when not a number),
+    ``create_date`` and ``create_hour`` are cut from ``create_time`` text and
+    ``consignee_tel`` is masked. A row-wise projection, usable on streams."""
+    facts = rows.select(
         *[F.col(c) for c in ORDER_FIELDS if c not in ("consignee_tel", "total_amount")],
         mask_phone("consignee_tel").alias("consignee_tel"),
         F.when(is_decimal_text(F.col("total_amount")), F.col("total_amount").cast("double")).alias("total_amount"),
         split_date("create_time").alias("create_date"),
         split_hour("create_time").alias("create_hour"),
-        "change_seq", "change_ts", "row_index", F.col("total_amount").alias("amount_text"))
+        *[c for c in ("change_seq", "change_ts", "row_index") if c in rows.columns],
+        F.col("total_amount").alias("amount_text"))
     cols = list(ORDER_COLUMNS)
     if with_timing:
-        cols += ["change_seq", "change_ts", "row_index", "amount_text"]
+        cols += [c for c in ("change_seq", "change_ts", "row_index") if c in rows.columns] + ["amount_text"]
     return facts.select(*cols)
 
 
+def order_facts(changes: DataFrame, with_timing: bool = False) -> DataFrame:
+    """The order fact table, one row per order id.
+
+    The latest insert of an id wins (largest change_seq, then the last row
+    of that entry); see :func:`finish_orders` for the derived columns. With
+    ``with_timing`` the result also carries the kept insert's ``change_seq``,
+    ``change_ts`` and ``row_index``.
+    """
+    latest = latest_by_key(order_images(changes), ["id"], ["change_seq", "row_index"])
+    return finish_orders(latest, with_timing)
+
+
 def order_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_facts(read_table(spark, data_dir, "row_changes"))
 
