@@ -325,3 +325,34 @@ SELECT order_detail_id, order_id, order_status, create_time, user_id, sku_id, us
        sku_name, dt
 FROM b
 """
+
+
+# -- the shop database's user table ---------------------------------------------
+
+# Column types of the shop database's user table.
+USER_TABLE_TYPES = {
+    "id": "BIGINT", "login_name": "VARCHAR(32672)", "nick_name": "VARCHAR(32672)", "name": "VARCHAR(32672)",
+    "phone_num": "VARCHAR(32672)", "email": "VARCHAR(32672)", "user_level": "VARCHAR(32672)",
+    "birthday": "DATE", "gender": "VARCHAR(32672)",
+}
+
+
+def dimension_for_database(dimension: DataFrame) -> DataFrame:
+    """User dimension rows shaped for the database table: id as BIGINT,
+    birthday as DATE (null unless a valid yyyy-MM-dd date)."""
+    return dimension.select(integer_text(F.col("id")).alias("id"),
+                            *[F.col(c) for c in USER_TABLE_TYPES if c not in ("id", "birthday")],
+                            valid_date(F.col("birthday")).alias("birthday")).where(F.col("id").isNotNull()) \
+        .select(*USER_TABLE_TYPES)
+
+
+def sync_users_to_database(spark: SparkSession, data_dir: str, url: str, table: str) -> DataFrame:
+    """Upsert the current user dimension into the database user table with
+    one staged, set-based, committed merge; return the table afterwards.
+    Rerunning with the same feed leaves the same table."""
+    from shopflow.sinks.jdbc import merge_rows
+    from shopflow.sources.jdbc import read_whole
+    source = dimension_for_database(user_dimension(read_table(spark, data_dir, "row_changes")))
+    merge_rows(source, url, table, ["id"], USER_TABLE_TYPES)
+    return read_whole(spark, url, table).select(*USER_TABLE_TYPES)
+
