@@ -176,3 +176,10 @@ UNION ALL
 SELECT create_date, create_hour, count(*), CAST(sum(amt) AS DECIMAL(18,2)) FROM a
 WHERE create_hour IS NOT NULL GROUP BY create_date, create_hour
 """
+
+
+QUEUED_BATCH_SUMS_SQL = f"""
+WITH {_ORDER_LATEST_SQL}
+SELECT create_date, CAST(round(sum(CAST(total_amount AS DECIMAL(18,2))), 2) AS DECIMAL(18,2)) AS amount_sum
+FROM o WHERE total_amount IS NOT NULL GROUP BY create_date
+"""

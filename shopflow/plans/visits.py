@@ -107,7 +107,9 @@ def archive_visits(visits: DataFrame, path: str, mode: str = "overwrite") -> Dat
     return the archive read back (same rows, types and column order)."""
     write_files(visits, path, mode=mode, partition_by=["action_date"])
     spark = visits.sparkSession
-    return spark.read.parquet(path).select(*visits.columns)
+    # Reading with the original schema keeps action_date a string (partition
+    # discovery would otherwise infer a date type from the folder names).
+    return spark.read.schema(visits.schema).parquet(path).select(*visits.columns)
 
 
 def count_by_city_in_folder(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
@@ -120,3 +122,10 @@ def count_by_city_in_folder(spark: SparkSession, folder: str, fmt: str = "parque
 VISIT_ROWS_SQL = "SELECT * FROM visit_actions"
 
 ACTIONS_PER_CITY_SQL = "SELECT city_id, count(*) AS actions FROM visit_actions GROUP BY city_id"
+
+
+def visit_archive_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the visit log partitioned by load date and read it back."""
+    from shopflow.session import run_dir
+    visits = read_table(spark, data_dir, "visit_actions")
+    return archive_visits(visits, run_dir(spark, "visit_archive"))
