@@ -80,3 +80,35 @@ def cells_from_rows(rows: DataFrame, key: str, family: str, columns, version: st
         "row_key", F.lit(family).alias("family"), "qualifier", "cell_ts", "value")
 
 
+
+
+# -- table administration ---------------------------------------------------------
+
+CELL_TABLE_SCHEMA = "row_key STRING, qualifier STRING, cell_ts BIGINT, value STRING, family STRING"
+
+
+def create_namespace(spark, namespace: str, location: str | None = None) -> None:
+    """Create a namespace (database) if it does not exist."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{where}")
+
+
+def create_cell_table(spark, namespace: str, table: str, families, location: str | None = None) -> None:
+    """Create a cell table if it does not exist. Cells are stored in one
+    folder per column family; at least one family is required and the
+    family list is kept as a table property."""
+    families = list(families)
+    if not families:
+        raise ValueError("a cell table needs at least one column family")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}` ({CELL_TABLE_SCHEMA}) USING parquet "
+              f"PARTITIONED BY (family){where} TBLPROPERTIES ('families' = '{','.join(families)}')")
+
+
+def table_exists(spark, namespace: str, table: str) -> bool:
+    return spark.catalog.tableExists(f"{namespace}.{table}")
+
+
+def drop_table(spark, namespace: str, table: str) -> None:
+    """Drop a table if it exists."""
+    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")

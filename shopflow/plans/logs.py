@@ -82,7 +82,13 @@ def log_rejects(startups: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def log_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_rejects(read_table(spark, data_dir, "startup_msgs"), read_table(spark, data_dir, "event_msgs"))
+    """Write both topics' rejects to a quarantine table and return it."""
+    from shopflow.session import run_dir
+    from shopflow.sinks.files import write_files
+    quarantine = run_dir(spark, "log_rejects")
+    rejects = log_rejects(read_table(spark, data_dir, "startup_msgs"), read_table(spark, data_dir, "event_msgs"))
+    write_files(rejects, quarantine, partition_by=["topic"])
+    return spark.read.schema(rejects.schema).parquet(quarantine).select("topic", "msg_offset", "value")
 
 
 LOG_REJECTS_SQL = f"""
@@ -288,3 +294,35 @@ SELECT mid || '-' || CAST(ts // 60000 AS VARCHAR) AS doc_id, mid, uids, item_ids
        strftime(to_timestamp(ts / 1000.0) AT TIME ZONE 'UTC', '%Y-%m-%d') AS alert_date
 FROM a QUALIFY row_number() OVER (PARTITION BY mid, ts // 60000 ORDER BY ts DESC) = 1
 """
+
+
+# -- stage counts ----------------------------------------------------------------
+
+def stage_counts(startups: DataFrame, batch_col: str = "batch") -> DataFrame:
+    """Row counts per batch at three stages of the daily-active pipeline:
+    ``received`` (every delivered record), ``unseen`` (valid records whose
+    device-day was not seen in an earlier batch) and ``first_per_device``
+    (after removing repeats of a device-day within the batch).
+
+    Long format (one row per batch and stage) built from three aggregates
+    and a union, so no join of counts is needed. The first batch of each
+    device-day comes from one grouped aggregate.
+    """
+    received = startups.groupBy(batch_col).agg(F.count(F.lit(1)).alias("rows")) \
+        .withColumn("stage", F.lit("received"))
+    valid = parse_startups(startups).join(startups.select("msg_offset", batch_col).dropDuplicates(["msg_offset"]),
+                                          "msg_offset")
+    first_batch = valid.groupBy("log_date", "mid").agg(F.min(batch_col).alias("_first"))
+    unseen = valid.join(first_batch, ["log_date", "mid"]).where(F.col(batch_col) == F.col("_first"))
+    unseen_counts = unseen.groupBy(batch_col).agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit("unseen"))
+    firsts = first_batch.groupBy(F.col("_first").alias(batch_col)).agg(F.count(F.lit(1)).alias("rows")) \
+        .withColumn("stage", F.lit("first_per_device"))
+    return received.unionByName(unseen_counts).unionByName(firsts).select(batch_col, "stage", "rows")
+
+
+def startup_stage_counts_job(spark: SparkSession, data_dir: str, batch_interval: str = "1 hour") -> DataFrame:
+    """Stage counts where each ``batch_interval`` of broker receive time is
+    one batch (the rows one micro-batch of that interval would receive)."""
+    raw = read_table(spark, data_dir, "startup_msgs")
+    batched = raw.withColumn("batch", F.window("recv_ts", batch_interval).start)
+    return stage_counts(batched)

@@ -78,3 +78,37 @@ SELECT * FROM n WHERE contains(lower(row_key), '{KEY_PART}') AND row_key IN (
   SELECT row_key FROM n WHERE family = 'info' AND qualifier = 'sex' AND value = '{SEX}')
 """
 
+
+
+def cell_table_admin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idempotent administration of a cell table: create the namespace and
+    table twice, load the newest profile cells, check existence, drop twice
+    and check again. Returns one row per step with the table's existence
+    and row count after the step."""
+    from pyspark.sql import functions as F
+
+    from shopflow.operators.cells import create_cell_table, create_namespace, drop_table, newest_versions, table_exists
+    run = run_dir(spark, "cell_admin")
+    namespace = "profiles_" + run.rsplit("-", 1)[-1]
+    log = []
+
+    def note(step: str) -> None:
+        exists = table_exists(spark, namespace, "cells")
+        rows = spark.table(f"{namespace}.cells").count() if exists else None
+        log.append((step, exists, rows))
+
+    create_namespace(spark, namespace, f"{run}/db")
+    create_namespace(spark, namespace, f"{run}/db")
+    create_cell_table(spark, namespace, "cells", ["info", "stats"], f"{run}/cells")
+    note("create")
+    create_cell_table(spark, namespace, "cells", ["info", "stats"], f"{run}/cells")
+    note("create again")
+    newest = newest_versions(read_table(spark, data_dir, "profile_cells"))
+    newest.select("row_key", "qualifier", "cell_ts", "value", "family").write.insertInto(f"{namespace}.cells")
+    note("load")
+    drop_table(spark, namespace, "cells")
+    note("drop")
+    drop_table(spark, namespace, "cells")
+    note("drop again")
+    return spark.createDataFrame(log, "step string, table_exists boolean, rows bigint").withColumn(
+        "table", F.lit(f"{namespace}.cells"))
