@@ -118,3 +118,20 @@ def exists_in(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     """Rows of ``df`` with at least one matching key in ``other``; each row of
     ``df`` appears once however many matches (semi join)."""
     return df.join(other.select(*keys), list(keys), "left_semi")
+
+
+def filter_project(df: DataFrame, predicate: Column | str | None, columns: Sequence[str | Column]) -> DataFrame:
+    """Row predicate then column selection; both reach the scan when the
+    source supports pushdown."""
+    out = df.where(predicate) if predicate is not None else df
+    return out.select(*columns)
+
+
+def explode_array(df: DataFrame, column: str, keep: Sequence[str] = (), name: str = "col") -> DataFrame:
+    """One row per element; a null or empty array gives no row."""
+    return df.select(*keep, F.explode(column).alias(name))
+
+
+def explode_map(df: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One ``(key, value)`` row per entry; a null or empty map gives no row."""
+    return df.select(*keep, F.explode(column).alias("key", "value"))

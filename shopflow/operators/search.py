@@ -102,3 +102,14 @@ def terms_facet(hits: DataFrame, field: str, size: int = 10) -> DataFrame:
     the smaller value (a top-k over the pre-aggregated buckets)."""
     buckets = hits.groupBy(field).agg(F.count(F.lit(1)).alias("hits"))
     return buckets.orderBy(F.col("hits").desc(), F.col(field).asc()).limit(size)
+
+
+def term_filter(df: DataFrame, field: str, value) -> DataFrame:
+    """Exact, unscored keyword match."""
+    return df.where(F.col(field) == F.lit(value))
+
+
+def match_text(df: DataFrame, field: str, query: str) -> DataFrame:
+    """Rows whose text shares at least one token with the query."""
+    terms = query_tokens(query)
+    return df.where(F.arrays_overlap(tokens(F.col(field)), F.array(*[F.lit(t) for t in terms])))

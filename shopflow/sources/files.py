@@ -46,3 +46,23 @@ def query_path(spark: SparkSession, fmt: str, path: str, statement: str) -> Data
     """Run SQL over files without registering a table: ``{files}`` in the
     statement stands for ``fmt.`path```."""
     return spark.sql(statement.replace("{files}", f"{fmt}.`{path}`"))
+
+
+def read_text_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Text lines of files arriving in a folder, one ``value`` row per line.
+    (For a quick socket feed, ``spark.readStream.format("socket")`` gives the
+    same shape but cannot replay after a failure.)"""
+    reader = spark.readStream
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.text(folder)
+
+
+def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet",
+                     files_per_trigger: int | None = None) -> DataFrame:
+    """Datasets dropped into a folder as a stream; each trigger takes what
+    is waiting (or ``files_per_trigger`` files at a time)."""
+    reader = spark.readStream.schema(schema).format(fmt)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.load(folder)

@@ -40,3 +40,11 @@ def run_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parq
         query.awaitTermination()
         return query
     return writer.start()
+
+
+def run_to_console(stream: DataFrame, checkpoint: str | None = None, rows: int = 20, output_mode: str = "append"):
+    """Print each micro-batch (for inspection while developing a job)."""
+    writer = stream.writeStream.format("console").option("numRows", rows).outputMode(output_mode)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

@@ -24,8 +24,8 @@ def test_date_and_hour_of_epoch_ms(spark):
     rows = [(0,), (86_399_999,), (86_400_000,), (-1,), (1772409708238,), (None,)]
     dates = col_values(spark, rows, "ts long", date_of_epoch_ms("ts"))
     hours = col_values(spark, rows, "ts long", hour_of_epoch_ms("ts"))
-    assert dates == ["1970-01-01", "1970-01-01", "1970-01-02", "1969-12-31", "2026-03-01", None]
-    assert hours == ["00", "23", "00", "23", "23", None]
+    assert dates == ["1970-01-01", "1970-01-01", "1970-01-02", "1969-12-31", "2026-03-02", None]
+    assert hours == ["00", "23", "00", "23", "00", None]
 
 
 def test_split_date_hour(spark):
