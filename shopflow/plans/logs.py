@@ -7,7 +7,7 @@ rules live in :mod:`shopflow.operators.records`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators.aggregates import ordered_list, sorted_distinct, totals_by_grain
@@ -225,7 +225,7 @@ SELECT msg_offset, field, json_extract_string(value, '$."' || field || '"') AS v
 # -- coupon-abuse alerts ----------------------------------------------------
 
 def coupon_alerts(events: DataFrame, window_ms: int = 300_000, slide_ms: int = 5_000,
-                  min_accounts: int = 3) -> DataFrame:
+                  min_accounts: int = 3, bucket_ms: int = 3_600_000) -> DataFrame:
     """Devices where ``min_accounts`` or more accounts took coupons within one
     sliding window without any item click, at most one alert per device and
     minute.
@@ -235,39 +235,64 @@ def coupon_alerts(events: DataFrame, window_ms: int = 300_000, slide_ms: int = 5
     alerts of one device and minute the latest is kept, under the id
     ``mid-minute``.
 
-    Plan: instead of copying every event into each of its windows (60 copies
-    for 5 min / 5 s), events are first reduced to one row per device and slide
-    pane; only panes with a coupon or a click are spread to their windows,
-    where pane sets are merged. The full event list is then fetched only for
-    the few windows that alert, by an equi-join on (device, pane), never on
-    the device alone, which would pair every alert of a busy device with all
-    of its events.
+    Plan: a window's contents only change where a coupon or click enters or
+    leaves it, so windows are evaluated at those *breakpoints* only (about
+    four per event instead of one row per window an event falls in). Each
+    breakpoint aggregates the events of the following window with a
+    range-framed window function. Work is partitioned by device and
+    ``bucket_ms`` of window start, events near a bucket start being copied
+    into the previous bucket, so a busy device is spread over many tasks.
+    Consecutive breakpoints bound segments of identical windows; alerting
+    segments give each minute's latest alerting window end directly. The full
+    event list is fetched only for the kept alerts, by an equi-join on
+    (device, slide pane).
     """
-    if window_ms % slide_ms:
-        raise ValueError("window length must be a multiple of the slide")
-    panes_per_window = window_ms // slide_ms
+    if window_ms % slide_ms or bucket_ms % slide_ms or 60_000 % slide_ms:
+        raise ValueError("window, bucket and minute must be multiples of the slide")
+    span = window_ms // slide_ms          # slide panes per window
+    per_bucket = bucket_ms // slide_ms    # slide panes per bucket
     coupon = F.col("evid") == "coupon"
-    with_pane = events.withColumn("pane", F.floor(F.col("ts") / slide_ms).cast("bigint"))
-    panes = (with_pane.where(coupon | (F.col("evid") == "clickItem"))
-             .groupBy("mid", "pane").agg(
-                 F.max(F.col("evid") == "clickItem").alias("click"),
-                 F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-                 F.collect_set(F.when(coupon, F.col("itemid"))).alias("items")))
-    spread = panes.withColumn(
-        "start_pane", F.explode(F.sequence(F.col("pane") - (panes_per_window - 1), F.col("pane"))))
-    windows = (spread.groupBy("mid", "start_pane").agg(
-        F.max("click").alias("click"),
-        F.array_distinct(F.flatten(F.collect_list("uids"))).alias("uids"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-        .where(~F.col("click") & (F.size("uids") >= min_accounts)))
-    stamped = windows.withColumn("ts", F.col("start_pane") * slide_ms + window_ms) \
-        .withColumn("minute", F.floor(F.col("ts") / 60_000).cast("bigint"))
-    kept = (stamped.groupBy("mid", "minute")
-            .agg(F.max_by(F.struct("start_pane", "ts", "uids", "items"), F.col("ts")).alias("a"))
-            .select("mid", "minute", "a.*"))
+    pane = F.floor(F.col("ts") / slide_ms).cast("bigint")
+    relevant = (events.where(coupon | (F.col("evid") == "clickItem"))
+                .select("mid", pane.alias("pos"), (F.col("evid") == "clickItem").alias("click"),
+                        F.when(coupon, F.col("uid")).alias("cu"), F.when(coupon, F.col("itemid")).alias("ci")))
+    first_start = F.col("pos") - (span - 1)
+    buckets_of = F.array_distinct(F.array(F.floor(first_start / per_bucket), F.floor(F.col("pos") / per_bucket)))
+    event_rows = relevant.select("*", F.explode(buckets_of.cast("array<bigint>")).alias("bucket"),
+                                 F.lit(False).alias("is_break"))
+    starts = relevant.select("mid", F.explode(F.array(
+        first_start, F.col("pos") + 1,
+        F.floor(first_start / per_bucket) * per_bucket, F.floor(F.col("pos") / per_bucket) * per_bucket
+    ).cast("array<bigint>")).alias("pos")).distinct()
+    break_rows = starts.select("mid", "pos", F.lit(None).cast("boolean").alias("click"),
+                               F.lit(None).cast("string").alias("cu"), F.lit(None).cast("string").alias("ci"),
+                               F.floor(F.col("pos") / per_bucket).cast("bigint").alias("bucket"),
+                               F.lit(True).alias("is_break"))
+    ahead = Window.partitionBy("mid", "bucket").orderBy("pos").rangeBetween(0, span - 1)
+    evaluated = event_rows.unionByName(break_rows).select(
+        "mid", "bucket", "pos", "is_break",
+        F.coalesce(F.max("click").over(ahead), F.lit(False)).alias("clicked"),
+        F.collect_set("cu").over(ahead).alias("uids"),
+        F.collect_set("ci").over(ahead).alias("items")).where("is_break")
+    following = Window.partitionBy("mid", "bucket").orderBy("pos")
+    segments = evaluated.withColumn(
+        "seg_end", F.coalesce(F.lead("pos").over(following), (F.col("bucket") + 1) * per_bucket))
+    alerting = segments.where(~F.col("clicked") & (F.size("uids") >= min_accounts))
+    first_end = F.col("pos") * slide_ms + window_ms
+    last_end = (F.col("seg_end") - 1) * slide_ms + window_ms
+    minutes = alerting.select(
+        "mid", "uids", "items", last_end.alias("last_end"),
+        F.explode(F.sequence(F.floor(first_end / 60_000), F.floor(last_end / 60_000))).alias("minute"))
+    ends = minutes.withColumn("ts", F.least(F.col("last_end"), F.col("minute") * 60_000 + (60_000 - slide_ms)))
+    kept = (ends.groupBy("mid", "minute")
+            .agg(F.max_by(F.struct("ts", "uids", "items"), F.col("ts")).alias("a"))
+            .select("mid", F.col("minute").cast("bigint").alias("minute"), "a.*")
+            .withColumn("start_pane", (F.col("ts") - window_ms) / slide_ms).withColumn(
+                "start_pane", F.col("start_pane").cast("bigint")))
     alert_panes = kept.select("mid", "start_pane", F.explode(
-        F.sequence(F.col("start_pane"), F.col("start_pane") + (panes_per_window - 1))).alias("pane"))
-    listed = (alert_panes.join(with_pane.select("mid", "pane", "ts", "msg_offset", "evid"), ["mid", "pane"])
+        F.sequence(F.col("start_pane"), F.col("start_pane") + (span - 1))).alias("pane"))
+    with_pane = events.select("mid", pane.alias("pane"), "ts", "msg_offset", "evid")
+    listed = (alert_panes.join(with_pane, ["mid", "pane"])
               .groupBy("mid", "start_pane")
               .agg(ordered_list(F.col("evid"), F.col("ts"), F.col("msg_offset")).alias("events")))
     return kept.join(listed, ["mid", "start_pane"]).select(

@@ -9,6 +9,7 @@ resumes from its checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,29 +137,62 @@ def stream_coupon_alerts(events: DataFrame, landed: str, alerts: str, quarantine
     click) gets a tombstone.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_log_records(batch, EVENT_FIELDS).persist()
-        _quarantine(parsed, "event", quarantine, batch_id)
-        new = valid_records(parsed).dropDuplicates(["msg_offset"]).select(*EVENT_COLUMNS)
-        write_batch(new, landed, batch_id)
+        alert_batch(batch, batch_id, landed, alerts, quarantine)
+    return run_each_batch(events, handle, checkpoint, available_now=available_now)
+
+
+def alert_batch(batch: DataFrame, batch_id: int, landed: str, alerts: str, quarantine: str) -> None:
+    """One micro-batch of :func:`stream_coupon_alerts`."""
+    spark = batch.sparkSession
+    parsed = parse_log_records(batch, EVENT_FIELDS).persist()
+    _quarantine(parsed, "event", quarantine, batch_id)
+    new = valid_records(parsed).dropDuplicates(["msg_offset"]).select(*EVENT_COLUMNS).persist()
+    earlier = read_batches(spark, landed, new.schema).where(F.col(BATCH) < batch_id).drop(BATCH)
+    first_load = earlier.limit(1).count() == 0
+    write_batch(new, landed, batch_id, partition_by=["log_date"])
+    cached = [new, parsed]
+    if first_load:
+        # Nothing was stored before: every window is new, no tombstones.
+        docs = coupon_alerts(new, WINDOW_MS, SLIDE_MS).select(*ALERT_COLUMNS, F.lit(False).alias("deleted"))
+    else:
         touched = _touched_minutes(new).persist()
-        history = read_batches(spark, landed).dropDuplicates(["msg_offset"]).drop(BATCH)
-        ev_minutes = history.withColumn("minute", F.explode(F.sequence(
-            F.floor(F.col("ts") / 60_000).cast("bigint"), F.floor(F.col("ts") / 60_000).cast("bigint") + 5)))
-        needed = ev_minutes.join(touched, ["mid", "minute"], "left_semi").drop("minute").dropDuplicates(["msg_offset"])
+        # Earlier events are read back only for the event dates that can fall
+        # in a touched window (partition pruning), so a batch's work does not
+        # grow with the stream's age.
+        dates = [r[0] for r in touched.select(F.explode(F.array(
+            date_of_epoch_ms(F.col("minute") * 60_000 - WINDOW_MS),
+            date_of_epoch_ms(F.col("minute") * 60_000 + 59_999)))).distinct().collect()]
+        minute = F.floor(F.col("ts") / 60_000).cast("bigint")
+        related = (earlier.where(F.col("log_date").isin(dates))
+                   .withColumn("minute", F.explode(F.sequence(minute, minute + WINDOW_MS // 60_000)))
+                   .join(touched, ["mid", "minute"], "left_semi").drop("minute"))
+        needed = new.unionByName(related).dropDuplicates(["msg_offset"]).persist()
         fresh = (coupon_alerts(needed, WINDOW_MS, SLIDE_MS)
                  .withColumn("minute", F.floor(F.col("ts") / 60_000).cast("bigint"))
-                 .join(touched, ["mid", "minute"], "left_semi"))
-        gone = touched.join(fresh.select("mid", "minute"), ["mid", "minute"], "left_anti").select(
+                 .join(touched, ["mid", "minute"], "left_semi").persist())
+        stored = _stored_alert_minutes(spark, alerts, batch_id)
+        gone = touched.join(stored, ["mid", "minute"], "left_semi").join(
+            fresh.select("mid", "minute"), ["mid", "minute"], "left_anti").select(
             F.concat_ws("-", "mid", F.col("minute").cast("string")).alias("doc_id"), "mid",
             F.lit(None).cast("array<string>").alias("uids"), F.lit(None).cast("array<string>").alias("item_ids"),
             F.lit(None).cast("array<string>").alias("events"), F.lit(None).cast("bigint").alias("ts"),
             date_of_epoch_ms(F.col("minute") * 60_000).alias("alert_date"), F.lit(True).alias("deleted"))
         docs = fresh.select(*ALERT_COLUMNS, F.lit(False).alias("deleted")).unionByName(gone)
-        write_batch(docs, alerts, batch_id, partition_by=["alert_date"])
-        touched.unpersist()
-        parsed.unpersist()
-    return run_each_batch(events, handle, checkpoint, available_now=available_now)
+        cached += [fresh, needed, touched]
+    write_batch(docs, alerts, batch_id, partition_by=["alert_date"])
+    for df in cached:
+        df.unpersist()
+
+
+def _stored_alert_minutes(spark: SparkSession, alerts: str, batch_id: int) -> DataFrame:
+    """(mid, minute) of alerts stored by earlier batches and still live;
+    only these can need a tombstone."""
+    try:
+        written = spark.read.parquet(alerts)
+    except AnalysisException:
+        return spark.createDataFrame([], "mid string, minute bigint")
+    live = latest_rows(written.where(F.col(BATCH) < batch_id), ["doc_id"]).where(~F.col("deleted"))
+    return live.select("mid", F.floor(F.col("ts") / 60_000).cast("bigint").alias("minute"))
 
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
