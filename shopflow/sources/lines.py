@@ -13,6 +13,7 @@ and read with ``spark.readStream.format("replayable_lines").option("path", folde
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -62,10 +63,9 @@ class LineStreamReader(DataSourceStreamReader):
         field = ds.field("line_id")
         table = ds.dataset(self.path, format="parquet").to_table(
             columns=["line_id", "line"], filter=(field > partition.low) & (field <= partition.high))
-        for batch in table.sort_by("line_id").to_batches():
-            ids = batch.column(0).to_pylist()
-            texts = batch.column(1).to_pylist()
-            yield from zip(ids, texts)
+        table = table.cast(pa.schema([("line_id", pa.int64()), ("line", pa.string())]))
+        # Arrow batches go to the JVM without per-row conversion.
+        yield from table.sort_by("line_id").to_batches()
 
     def commit(self, end: dict) -> None:
         return None

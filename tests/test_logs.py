@@ -6,8 +6,6 @@ All device ids, accounts and messages below are made up for the test.
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from shopflow.plans.logs import (
     coupon_alerts,
     daily_active_counts,

@@ -7,6 +7,8 @@ import uuid
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shopflow.operators.text import windowed_word_counts
 from shopflow.plans.logs import daily_active_devices
 from shopflow.plans.users import interval_join
@@ -110,3 +112,22 @@ def test_interval_join_bounds_are_inclusive(spark):
         "id string, order_id string, sku_id string, sku_name string, order_price string, line_ts timestamp")
     got = sorted(r["order_detail_id"] for r in interval_join(orders, lines).collect())
     assert got == ["l1", "l2"]
+
+
+def test_coupon_stream_in_three_arrivals_equals_batch(spark, data_root, folder):
+    import os
+
+    from shopflow.plans.logs import coupon_alerts, parse_events
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.01", "event_msgs.parquet"))
+    src = f"{folder}/in"
+    cuts = raw.agg(F.percentile_approx("msg_offset", [0.33, 0.66])).first()[0]
+    parts = [F.col("msg_offset") <= cuts[0],
+             (F.col("msg_offset") > cuts[0]) & (F.col("msg_offset") <= cuts[1]),
+             F.col("msg_offset") > cuts[1]]
+    for part in parts:
+        raw.where(part).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    stream_coupon_alerts(stream, f"{folder}/e", f"{folder}/a", f"{folder}/q", f"{folder}/c")
+    got = sorted(tuple(map(str, r)) for r in read_alerts(spark, f"{folder}/a").collect())
+    want = sorted(tuple(map(str, r)) for r in coupon_alerts(parse_events(raw)).collect())
+    assert got == want and len(want) > 0
