@@ -183,3 +183,67 @@ WITH {_ORDER_LATEST_SQL}
 SELECT create_date, CAST(round(sum(CAST(total_amount AS DECIMAL(18,2))), 2) AS DECIMAL(18,2)) AS amount_sum
 FROM o WHERE total_amount IS NOT NULL GROUP BY create_date
 """
+
+
+# -- order status and regional revenue ---------------------------------------------
+
+def order_status_current(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
+    """Current status of every order from its inserts and updates.
+
+    Updates may carry only some columns, so the status is the latest
+    *non-null* ``order_status`` (largest change_seq, then row); ``updates``
+    counts distinct update entries and ``deleted`` tells whether a delete
+    was seen. One hash-partitioned aggregation per order id.
+    """
+    images = row_images(changes, db, "order_info", ["INSERT", "UPDATE", "DELETE"]).select(
+        "change_seq", "change_ts", "event_type", "row_index",
+        image_value("image", "id").alias("order_id"), image_value("image", "order_status").alias("status"))
+    has_status = F.col("status").isNotNull() & (F.col("event_type") != "DELETE")
+    latest = F.max_by(F.when(has_status, F.struct("status", "change_ts")),
+                      F.when(has_status, F.struct("change_seq", "row_index")))
+    return images.groupBy("order_id").agg(
+        latest.alias("_s"),
+        F.count_distinct(F.when(F.col("event_type") == "UPDATE", F.col("change_seq"))).alias("updates"),
+        F.max(F.col("event_type") == "DELETE").alias("deleted")
+    ).select("order_id", F.col("_s.status").alias("order_status"), F.col("_s.change_ts").alias("status_ts"),
+             F.col("updates").cast("bigint"), "deleted")
+
+
+def order_status_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_status_current(read_table(spark, data_dir, "row_changes"))
+
+
+ORDER_STATUS_CURRENT_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (change_seq) * FROM row_changes
+           WHERE entry_type = 'ROWDATA' AND db_name = 'mall' AND table_name = 'order_info'
+             AND event_type IN ('INSERT', 'UPDATE', 'DELETE')),
+x AS (SELECT change_seq, change_ts, event_type, unnest(rows) AS image, unnest(range(0, len(rows))) AS row_index FROM e),
+v AS (SELECT change_seq, change_ts, event_type, row_index, {_val('id')} AS order_id, {_val('order_status')} AS status FROM x)
+SELECT order_id,
+       arg_max(status, (change_seq, row_index)) FILTER (WHERE status IS NOT NULL AND event_type <> 'DELETE') AS order_status,
+       arg_max(change_ts, (change_seq, row_index)) FILTER (WHERE status IS NOT NULL AND event_type <> 'DELETE') AS status_ts,
+       count(DISTINCT change_seq) FILTER (WHERE event_type = 'UPDATE') AS updates,
+       bool_or(event_type = 'DELETE') AS deleted
+FROM v GROUP BY order_id
+"""
+
+
+def province_gmv_daily(facts: DataFrame) -> DataFrame:
+    """Orders and exact gross merchandise value per province and creation
+    day, from the order facts (amounts summed as decimals from their text)."""
+    amount = F.when(is_decimal_text(F.col("amount_text")), F.col("amount_text").cast("decimal(18,2)"))
+    return facts.groupBy("province_id", "create_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(amount).cast("decimal(18,2)").alias("gmv"))
+
+
+def province_gmv_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return province_gmv_daily(order_facts(read_table(spark, data_dir, "row_changes"), with_timing=True))
+
+
+PROVINCE_GMV_DAILY_SQL = f"""
+WITH {_ORDER_LATEST_SQL}
+SELECT province_id, create_date, count(*) AS orders,
+       CAST(sum(CASE WHEN regexp_full_match(amount_text, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                     THEN CAST(amount_text AS DECIMAL(18,2)) END) AS DECIMAL(18,2)) AS gmv
+FROM o GROUP BY province_id, create_date
+"""

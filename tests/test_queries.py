@@ -26,6 +26,8 @@ CASES = [
     (changes.change_router_job, changes.CHANGE_ROUTER_SQL),
     (changes.order_facts_job, changes.ORDER_FACTS_SQL),
     (changes.gmv_totals_job, changes.GMV_TOTALS_SQL),
+    (changes.order_status_current_job, changes.ORDER_STATUS_CURRENT_SQL),
+    (changes.province_gmv_daily_job, changes.PROVINCE_GMV_DAILY_SQL),
     (users.user_dimension_job, users.USER_DIMENSION_SQL),
     (users.prefixed_user_names_job, users.PREFIXED_USER_NAMES_SQL),
     (users.user_profile_to_cells_job, users.USER_PROFILE_TO_CELLS_SQL),
