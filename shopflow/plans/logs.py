@@ -335,8 +335,7 @@ def stage_counts(startups: DataFrame, batch_col: str = "batch") -> DataFrame:
     """
     received = startups.groupBy(batch_col).agg(F.count(F.lit(1)).alias("rows")) \
         .withColumn("stage", F.lit("received"))
-    valid = parse_startups(startups).join(startups.select("msg_offset", batch_col).dropDuplicates(["msg_offset"]),
-                                          "msg_offset")
+    valid = valid_records(parse_log_records(startups, STARTUP_FIELDS)).select("log_date", "mid", batch_col)
     first_batch = valid.groupBy("log_date", "mid").agg(F.min(batch_col).alias("_first"))
     unseen = valid.join(first_batch, ["log_date", "mid"]).where(F.col(batch_col) == F.col("_first"))
     unseen_counts = unseen.groupBy(batch_col).agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit("unseen"))

@@ -48,3 +48,11 @@ def latest_rows(batches: DataFrame, keys: Sequence[str], order: Sequence[str] =
 def first_rows(batches: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row per key with the smallest ``order`` tuple over all batches."""
     return first_per_key(batches, keys, [*order, BATCH]).drop(BATCH)
+
+
+def latest_documents(batches: DataFrame, id_col: str) -> DataFrame:
+    """Documents written batch by batch: a document with an id replaces the
+    earlier one with that id (the later batch wins); documents without an id
+    are all kept."""
+    with_id = latest_rows(batches.where(F.col(id_col).isNotNull()), [id_col])
+    return with_id.unionByName(batches.where(F.col(id_col).isNull()).drop(BATCH))

@@ -131,3 +131,12 @@ def test_coupon_stream_in_three_arrivals_equals_batch(spark, data_root, folder):
     got = sorted(tuple(map(str, r)) for r in read_alerts(spark, f"{folder}/a").collect())
     want = sorted(tuple(map(str, r)) for r in coupon_alerts(parse_events(raw)).collect())
     assert got == want and len(want) > 0
+
+
+def test_documents_replace_by_id_and_append_without(spark, folder):
+    from shopflow.sinks.upsert import latest_documents
+    schema = "doc_id string, body string"
+    write_batch(spark.createDataFrame([("1", "a"), (None, "x")], schema), folder, 0)
+    write_batch(spark.createDataFrame([("1", "b"), (None, "y")], schema), folder, 1)
+    got = sorted((r["doc_id"] or "", r["body"]) for r in latest_documents(read_batches(spark, folder), "doc_id").collect())
+    assert got == [("", "x"), ("", "y"), ("1", "b")]
