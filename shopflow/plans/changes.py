@@ -60,7 +60,14 @@ def route_changes(changes: DataFrame, db: str = SHOP_DB, routes=ROUTES) -> DataF
 
 
 def change_router_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return route_changes(read_table(spark, data_dir, "row_changes"))
+    """Route the feed, publish the messages to per-topic folders (keyed,
+    in change order per key) and return what was published."""
+    from shopflow.session import run_dir
+    from shopflow.sinks.topics import publish_to_folder
+    routed = route_changes(read_table(spark, data_dir, "row_changes"))
+    path = run_dir(spark, "topics")
+    publish_to_folder(routed, path)
+    return spark.read.schema(routed.schema).parquet(path).select(*routed.columns)
 
 
 def _images_sql(table: str, types: str) -> str:

@@ -1,13 +1,13 @@
-"""Message topics (Kafka) as streams of string keys and values.
+"""Reading message topics (Kafka) as streams of string keys and values.
 
-These use Spark's Kafka connector, which must be on the classpath
+This uses Spark's Kafka connector, which must be on the classpath
 (``spark-sql-kafka``). Each micro-batch's offsets are recorded in the
 query checkpoint, so consumption is exactly-once into an idempotent sink.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,32 +21,3 @@ def read_topic(spark: SparkSession, brokers: str, topic: str, starting_offsets:
         reader = reader.option(key, value)
     return reader.load().select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
                                 "topic", "partition", "offset", "timestamp")
-
-
-def topic_records(messages: DataFrame, topic: Column | str, key: Column | str | None, value: Column | str) -> DataFrame:
-    """Shape rows as topic records: ``topic``, ``key`` and ``value`` text.
-    Records with the same key go to the same topic partition, which keeps
-    their order."""
-    def as_col(c):
-        return F.col(c) if isinstance(c, str) else c
-    return messages.select(as_col(topic).alias("topic"),
-                           (as_col(key).cast("string") if key is not None else F.lit(None).cast("string")).alias("key"),
-                           as_col(value).cast("string").alias("value"))
-
-
-def write_topic(records: DataFrame, brokers: str, checkpoint: str | None = None):
-    """Publish ``topic, key, value`` rows. A stream is started with its
-    checkpoint (and returned); a batch is written at once."""
-    if records.isStreaming:
-        return (records.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-                .option("checkpointLocation", checkpoint).start())
-    records.write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
-    return None
-
-
-def publish_routed_changes(routed: DataFrame, brokers: str) -> None:
-    """Publish routed change messages keyed by row id, in change order per
-    key: rows of one key land in one Spark partition sorted by
-    ``(change_seq, row_index)``, and one key maps to one topic partition."""
-    ordered = routed.repartition("msg_key").sortWithinPartitions("change_seq", "row_index")
-    write_topic(topic_records(ordered, "topic", "msg_key", "value"), brokers)

@@ -62,3 +62,19 @@ def test_lookup_prefers_whole_primary_record(spark):
            for r in lookup_buyers(orders, dim, accounts).collect()}
     assert got == {"o1": ("primary", "5", None, "1990-01-01"), "o2": ("fallback", "2", " M", None),
                    "o3": (None, None, None, None), "o4": (None, None, None, None)}
+
+
+def test_published_messages_keep_change_order_per_key(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shopflow.sinks.topics import publish_to_folder
+    entries = [entry(s, "user_info", "UPDATE", {"id": str(s % 3), "v": str(s)}) for s in range(1, 40)]
+    routed = route_changes(spark.createDataFrame(entries, SCHEMA).repartition(4))
+    path = str(tmp_path / "topics")
+    publish_to_folder(routed, path, partitions=3)
+    files = (spark.read.parquet(path).withColumn("file", F.input_file_name())
+             .groupBy("msg_key").agg(F.count_distinct("file").alias("files")).collect())
+    assert all(r["files"] == 1 for r in files)
+    for key in ("0", "1", "2"):
+        seqs = [r["change_seq"] for r in spark.read.parquet(path).where(F.col("msg_key") == key).collect()]
+        assert seqs == sorted(seqs)
