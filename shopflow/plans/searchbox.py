@@ -36,9 +36,9 @@ def text_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
 TEXT_LENGTH_SQL = "SELECT line_id, CAST(coalesce(length(line), 0) AS INTEGER) AS length FROM search_lines"
 
 
-def _bucket_sql(seconds: int, shift: int = 0) -> str:
-    return (f"make_timestamp((CAST(floor(epoch_us(recv_ts) / {seconds * 1_000_000}) AS BIGINT) - {shift})"
-            f" * {seconds * 1_000_000})")
+def _bucket_sql(seconds: int, shift: int | str = 0) -> str:
+    return (f"to_timestamp((CAST(floor(epoch_us(recv_ts) / {seconds * 1_000_000}) AS BIGINT) - {shift})"
+            f" * {seconds})")
 
 
 def windowed_counts_sql(size: int, slide: int) -> str:
