@@ -138,7 +138,10 @@ def order_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_facts(read_table(spark, data_dir, "row_changes"))
 
 
-_ORDER_LATEST_SQL = f"""
+# Common table expressions giving the order facts as ``o`` (one row per
+# order id, with ``change_seq``, ``change_ts`` and ``amount_text``), shared by
+# the SQL statements of the order-based jobs.
+ORDERS_CTE_SQL = f"""
 oi AS ({_images_sql('order_info', "'INSERT'")}),
 ox AS (SELECT change_seq, change_ts, unnest(rows) AS image, unnest(range(0, len(rows))) AS row_index FROM oi),
 ol AS (SELECT change_seq, change_ts, row_index, {", ".join(f"{_val(c)} AS {c}" for c in ORDER_FIELDS)} FROM ox
@@ -153,7 +156,7 @@ o AS (SELECT * REPLACE (
              ELSE split_part(substr(create_time, strpos(create_time, ' ') + 1), ':', 1) END AS create_hour
       FROM ol)"""
 
-ORDER_FACTS_SQL = f"WITH {_ORDER_LATEST_SQL} SELECT {', '.join(ORDER_COLUMNS)} FROM o"
+ORDER_FACTS_SQL = f"WITH {ORDERS_CTE_SQL} SELECT {', '.join(ORDER_COLUMNS)} FROM o"
 
 
 def gmv_totals(facts: DataFrame) -> DataFrame:
@@ -173,7 +176,7 @@ def gmv_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GMV_TOTALS_SQL = f"""
-WITH {_ORDER_LATEST_SQL},
+WITH {ORDERS_CTE_SQL},
 a AS (SELECT create_date, create_hour,
         CASE WHEN regexp_full_match(amount_text, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
              THEN CAST(amount_text AS DECIMAL(18,2)) END AS amt FROM o)
@@ -186,7 +189,7 @@ WHERE create_hour IS NOT NULL GROUP BY create_date, create_hour
 
 
 QUEUED_BATCH_SUMS_SQL = f"""
-WITH {_ORDER_LATEST_SQL}
+WITH {ORDERS_CTE_SQL}
 SELECT create_date, CAST(round(sum(CAST(total_amount AS DECIMAL(18,2))), 2) AS DECIMAL(18,2)) AS amount_sum
 FROM o WHERE total_amount IS NOT NULL GROUP BY create_date
 """
@@ -248,7 +251,7 @@ def province_gmv_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROVINCE_GMV_DAILY_SQL = f"""
-WITH {_ORDER_LATEST_SQL}
+WITH {ORDERS_CTE_SQL}
 SELECT province_id, create_date, count(*) AS orders,
        CAST(sum(CASE WHEN regexp_full_match(amount_text, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
                      THEN CAST(amount_text AS DECIMAL(18,2)) END) AS DECIMAL(18,2)) AS gmv

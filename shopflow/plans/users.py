@@ -3,6 +3,8 @@ database snapshot, and what joins them to orders."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from shopflow.functions.columns import age_years
 from shopflow.functions.sql import MEAN_AGG, register_sql_functions
 from shopflow.operators.changes import image_columns, is_decimal_text, row_images
 from shopflow.operators.relational import exists_in, latest_by_key, with_position
-from shopflow.plans.changes import LINE_FIELDS, SHOP_DB, USER_FIELDS, order_facts
+from shopflow.plans.changes import LINE_FIELDS, ORDERS_CTE_SQL, SHOP_DB, USER_FIELDS, order_facts
 from shopflow.tables import read_table
 
 # Columns of a user row written as wide-column cells.
@@ -107,13 +109,8 @@ def orders_with_known_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_table(spark, data_dir, "user_accounts"))
 
 
-def _orders_sql() -> str:
-    from shopflow.plans.changes import _ORDER_LATEST_SQL
-    return _ORDER_LATEST_SQL
-
-
 ORDERS_WITH_KNOWN_USER_SQL = f"""
-WITH {_orders_sql()}
+WITH {ORDERS_CTE_SQL}
 SELECT id AS order_id, user_id FROM o
 WHERE regexp_full_match(user_id, '[+-]?[0-9]+')
   AND TRY_CAST(user_id AS BIGINT) IN (SELECT id FROM user_accounts)
@@ -156,7 +153,7 @@ def user_lookup_with_fallback_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 USER_LOOKUP_WITH_FALLBACK_SQL = f"""
-WITH {_orders_sql()},
+WITH {ORDERS_CTE_SQL},
 d AS ({USER_DIMENSION_SQL})
 SELECT o.id AS order_id, o.user_id,
   CASE WHEN d.id IS NOT NULL THEN 'primary' WHEN a.id IS NOT NULL THEN 'fallback' END AS source,
@@ -182,7 +179,7 @@ def mean_order_amount_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEAN_ORDER_AMOUNT_SQL = f"""
-WITH {_orders_sql()}
+WITH {ORDERS_CTE_SQL}
 SELECT province_id, count(*) AS orders, avg(total_amount) AS avg_amount FROM o GROUP BY province_id
 """
 
@@ -201,7 +198,7 @@ def sorted_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SORTED_ORDERS_SQL = f"""
-WITH {_orders_sql()}
+WITH {ORDERS_CTE_SQL}
 SELECT CAST(row_number() OVER (ORDER BY total_amount ASC NULLS LAST, change_seq, row_index, id) AS INTEGER) AS position,
        id AS order_id, total_amount FROM o
 """
@@ -235,7 +232,7 @@ def order_line_outer_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_LINE_OUTER_MATCH_SQL = f"""
-WITH {_orders_sql()}, l AS ({LINES_SQL})
+WITH {ORDERS_CTE_SQL}, l AS ({LINES_SQL})
 SELECT coalesce(o.id, l.order_id) AS order_id, l.id AS order_detail_id, o.create_time, l.sku_id
 FROM o FULL OUTER JOIN l ON o.id = l.order_id
 """
@@ -266,7 +263,7 @@ def order_line_interval_join_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 ORDER_LINE_INTERVAL_JOIN_SQL = f"""
-WITH {_orders_sql()}, l AS ({LINES_SQL})
+WITH {ORDERS_CTE_SQL}, l AS ({LINES_SQL})
 SELECT l.id AS order_detail_id, o.id AS order_id, o.change_ts AS order_ts, l.line_ts
 FROM o JOIN l ON o.id = l.order_id
  AND l.line_ts BETWEEN o.change_ts - INTERVAL 100 SECOND AND o.change_ts + INTERVAL 100 SECOND
@@ -279,10 +276,12 @@ def valid_date(text) -> F.Column:
                   F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))))
 
 
-def sale_details(pairs: DataFrame, dimension: DataFrame, accounts: DataFrame, as_of: str) -> DataFrame:
+def sale_details(pairs: DataFrame, dimension: DataFrame, accounts: DataFrame, as_of: str,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """The sale-detail wide row of each paired order line, with the buyer's
-    gender, level and age (365-day years to ``as_of``, floored)."""
-    base = pairs.select(
+    gender, level and age (365-day years to ``as_of``, floored). Columns
+    named in ``keep`` are carried through unchanged."""
+    base = pairs.select(*keep,
         "order_detail_id", F.col("id").alias("order_id"), "order_status", "create_time", "user_id",
         F.col("line_sku_id").alias("sku_id"), F.col("line_sku_name").alias("sku_name"),
         F.when(is_decimal_text(F.col("line_order_price")), F.col("line_order_price").cast("double")).alias("sku_price"),
@@ -292,7 +291,7 @@ def sale_details(pairs: DataFrame, dimension: DataFrame, accounts: DataFrame, as
         "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
         F.col("gender").alias("user_gender"),
         age_years(valid_date(F.col("birthday")), F.lit(as_of).cast("date")).alias("user_age"),
-        "user_level", "sku_price", "sku_name", "dt")
+        "user_level", "sku_price", "sku_name", "dt", *keep)
 
 
 SALE_AS_OF = "2026-03-09"
@@ -305,7 +304,7 @@ def sale_details_job(spark: SparkSession, data_dir: str, as_of: str = SALE_AS_OF
 
 
 SALE_DETAILS_SQL = f"""
-WITH {_orders_sql()}, l AS ({LINES_SQL}), d AS ({USER_DIMENSION_SQL}),
+WITH {ORDERS_CTE_SQL}, l AS ({LINES_SQL}), d AS ({USER_DIMENSION_SQL}),
 p AS (SELECT l.id AS order_detail_id, o.id AS order_id, o.order_status, o.create_time, o.user_id,
              l.sku_id, l.sku_name, l.order_price, o.create_date AS dt
       FROM o JOIN l ON o.id = l.order_id

@@ -110,11 +110,13 @@ def order_line_interval_join_stream_job(spark: SparkSession, data_dir: str) -> D
                         "line_ts")
 
 
-def sale_details_stream_job(spark: SparkSession, data_dir: str, as_of: str = SALE_AS_OF) -> DataFrame:
+def sale_details_stream_job(spark: SparkSession, data_dir: str, as_of: str = SALE_AS_OF,
+                            view: str = "sale_details") -> DataFrame:
     """The sale-detail wide table as a stream: pairs from the interval join
     are enriched per micro-batch with the buyer from the user dimension
     (built first from the same feed), falling back to the database user
-    table, and upserted by ``order_detail_id`` into one folder per ``dt``."""
+    table, and upserted by ``order_detail_id`` into one folder per ``dt``.
+    The resolved table is also registered as the temporary view ``view``."""
     run = run_dir(spark, "sale_details")
     dimension_table = f"{run}/users"
     build_user_dimension(spark, read_table_stream(spark, data_dir, "row_changes"), run)
@@ -122,11 +124,12 @@ def sale_details_stream_job(spark: SparkSession, data_dir: str, as_of: str = SAL
 
     def enrich(batch: DataFrame) -> DataFrame:
         dimension = read_keyed(batch.sparkSession, dimension_table).select(*USER_FIELDS)
-        order = batch.select("order_detail_id", *PAIR_ORDER)
-        return sale_details(batch, dimension, accounts, as_of).join(order, "order_detail_id")
+        return sale_details(batch, dimension, accounts, as_of, keep=PAIR_ORDER)
 
     stream_pairs(spark, data_dir, f"{run}/table", f"{run}/checkpoint", enrich, partition_by=["dt"])
     table = latest_rows(read_batches(spark, f"{run}/table"), ["order_detail_id"], PAIR_ORDER)
-    return table.drop(*PAIR_ORDER).select(
+    details = table.drop(*PAIR_ORDER).select(
         "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "user_gender",
         "user_age", "user_level", "sku_price", "sku_name", "dt")
+    details.createOrReplaceTempView(view)
+    return details

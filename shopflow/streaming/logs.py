@@ -202,8 +202,13 @@ def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     return docs.where(~F.col("deleted")).select(*ALERT_COLUMNS)
 
 
-def coupon_alerts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_alerts_stream_job(spark: SparkSession, data_dir: str, view: str = "coupon_alerts") -> DataFrame:
+    """Run the alert stream over the event topic and return the alert
+    documents, also registered as the temporary view ``view`` over all
+    alert_date folders."""
     run = run_dir(spark, "coupon_alerts")
     stream_coupon_alerts(read_table_stream(spark, data_dir, "event_msgs"), f"{run}/events",
                          f"{run}/alerts", f"{run}/rejects", f"{run}/checkpoint")
-    return read_alerts(spark, f"{run}/alerts")
+    alerts = read_alerts(spark, f"{run}/alerts")
+    alerts.createOrReplaceTempView(view)
+    return alerts
