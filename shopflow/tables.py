@@ -23,13 +23,19 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one input table, as a file-stream source.
 
-    The table's schema is taken from its footer, so the stream carries an
-    explicit schema. New files dropped next to the table with the same name
-    pattern are picked up by later micro-batches.
+    The table's schema is taken from its footers, so the stream carries an
+    explicit schema. A table stored as a folder of part files is watched as
+    that folder; a single-file table is watched through its parent folder,
+    restricted to files of the same name.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(data_dir, name)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+    files = batch.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        # A single-file table: watch its folder for files of the same name.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    # A folder of part files: watch the folder itself.
+    return reader.parquet(path)

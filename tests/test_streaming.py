@@ -140,3 +140,18 @@ def test_documents_replace_by_id_and_append_without(spark, folder):
     write_batch(spark.createDataFrame([("1", "b"), (None, "y")], schema), folder, 1)
     got = sorted((r["doc_id"] or "", r["body"]) for r in latest_documents(read_batches(spark, folder), "doc_id").collect())
     assert got == [("", "x"), ("", "y"), ("1", "b")]
+
+
+def test_table_stream_reads_single_file_and_folder_tables(spark, data_root, folder):
+    import os
+
+    from shopflow.tables import read_table_stream
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "search_lines.parquet"))
+    source.repartition(3).write.parquet(f"{folder}/data/search_lines.parquet")
+    for data_dir in (os.path.join(data_root, "sf0.001"), f"{folder}/data"):
+        out = f"{folder}/out-{abs(hash(data_dir))}"
+        query = (read_table_stream(spark, data_dir, "search_lines").writeStream.format("parquet")
+                 .option("checkpointLocation", out + "-ckpt").option("path", out)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.read.parquet(out).count() == source.count()
