@@ -89,7 +89,8 @@ def page_hits(hits: DataFrame, id_col: str, offset: int, size: int) -> DataFrame
     order = [F.col("score").desc(), F.col(id_col).asc()]
     top = page(hits, order, offset, size)
     from pyspark.sql import Window
-    return top.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + offset).cast("int"))
+    numbered = top.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + offset).cast("int"))
+    return numbered.orderBy("position")
 
 
 def hit_metrics(hits: DataFrame, field: str) -> DataFrame:

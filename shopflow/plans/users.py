@@ -132,8 +132,14 @@ def lookup_buyers(orders: DataFrame, dimension: DataFrame, accounts: DataFrame)
     fall = accounts.select(F.col("id").cast("string").alias("_fid"), F.col("user_level").alias("_f_level"),
                            F.col("gender").alias("_f_gender"),
                            F.date_format("birthday", "yyyy-MM-dd").alias("_f_birthday"))
-    joined = (orders.join(prim, orders["user_id"] == prim["_pid"], "left")
-              .join(fall, orders["user_id"] == fall["_fid"], "left"))
+    # Orders without a user id cannot match; they skip both joins (a shuffle
+    # would otherwise send all of them to one task).
+    keyed = orders.where(F.col("user_id").isNotNull())
+    joined = (keyed.join(prim, keyed["user_id"] == prim["_pid"], "left")
+              .join(fall, keyed["user_id"] == fall["_fid"], "left"))
+    unkeyed = orders.where(F.col("user_id").isNull()).select(
+        *orders.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in prim.schema.fields + fall.schema.fields])
+    joined = joined.unionByName(unkeyed)
     source = (F.when(F.col("_pid").isNotNull(), F.lit("primary"))
               .when(F.col("_fid").isNotNull(), F.lit("fallback")))
 
@@ -219,11 +225,24 @@ LINES_SQL = f"SELECT *, change_ts AS line_ts FROM ({_latest_images_sql('order_de
 
 def full_outer_match(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every (order, line) pair on ``order.id = line.order_id``, plus orders
-    without lines and lines without orders."""
+    without lines and lines without orders.
+
+    Rows with a null key can never match, and a shuffle would send all of
+    them to one task, so they bypass the join and are added back as
+    unmatched rows.
+    """
     o = orders.select(F.col("id").alias("_oid"), "create_time")
     li = lines.select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("_loid"), "sku_id")
-    joined = o.join(li, o["_oid"] == li["_loid"], "full_outer")
-    return joined.select(F.coalesce("_oid", "_loid").alias("order_id"), "order_detail_id", "create_time", "sku_id")
+    joined = o.where(F.col("_oid").isNotNull()).join(
+        li.where(F.col("_loid").isNotNull()), F.col("_oid") == F.col("_loid"), "full_outer")
+    out = ["order_id", "order_detail_id", "create_time", "sku_id"]
+    matched = joined.select(F.coalesce("_oid", "_loid").alias("order_id"), "order_detail_id", "create_time", "sku_id")
+    lone_orders = o.where(F.col("_oid").isNull()).select(
+        F.col("_oid").alias("order_id"), F.lit(None).cast("string").alias("order_detail_id"), "create_time",
+        F.lit(None).cast("string").alias("sku_id"))
+    lone_lines = li.where(F.col("_loid").isNull()).select(
+        F.col("_loid").alias("order_id"), "order_detail_id", F.lit(None).cast("string").alias("create_time"), "sku_id")
+    return matched.unionByName(lone_orders).unionByName(lone_lines).select(*out)
 
 
 def order_line_outer_match_job(spark: SparkSession, data_dir: str) -> DataFrame:

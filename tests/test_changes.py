@@ -78,3 +78,13 @@ def test_published_messages_keep_change_order_per_key(spark, tmp_path):
     for key in ("0", "1", "2"):
         seqs = [r["change_seq"] for r in spark.read.parquet(path).where(F.col("msg_key") == key).collect()]
         assert seqs == sorted(seqs)
+
+
+def test_outer_match_keeps_rows_with_null_keys(spark):
+    from shopflow.plans.users import full_outer_match
+    orders = spark.createDataFrame([("o1", "t1"), (None, "t2"), ("o3", "t3")], "id string, create_time string")
+    lines = spark.createDataFrame([("l1", "o1", "s1"), ("l2", None, "s2"), ("l3", "o9", "s3"), ("l4", "o1", "s4")],
+                                  "id string, order_id string, sku_id string")
+    got = sorted(tuple(x or "" for x in r) for r in full_outer_match(orders, lines).collect())
+    assert got == [("", "", "t2", ""), ("", "l2", "", "s2"), ("o1", "l1", "t1", "s1"), ("o1", "l4", "t1", "s4"),
+                   ("o3", "", "t3", ""), ("o9", "l3", "", "s3")]
