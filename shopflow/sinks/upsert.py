@@ -56,3 +56,20 @@ def latest_documents(batches: DataFrame, id_col: str) -> DataFrame:
     are all kept."""
     with_id = latest_rows(batches.where(F.col(id_col).isNotNull()), [id_col])
     return with_id.unionByName(batches.where(F.col(id_col).isNull()).drop(BATCH))
+
+
+def compact(spark: SparkSession, table: str, target: str, keys: Sequence[str], order: Sequence[str] = (),
+            first: bool = False) -> int:
+    """Rewrite an upsert table as one batch holding only each key's winning
+    row (the latest, or the first with ``first``), in a new folder.
+
+    The rows are written under the largest batch id seen, so batches written
+    later (with higher ids) still win over them. A stopped streaming job can
+    be restarted with its old checkpoint and ``target`` as its table; the old
+    folder is left untouched. Returns the batch id used.
+    """
+    batches = read_batches(spark, table)
+    last = batches.agg(F.max(BATCH)).first()[0]
+    winners = first_rows(batches, keys, order) if first else latest_rows(batches, keys, order)
+    write_batch(winners, target, int(last))
+    return int(last)

@@ -155,3 +155,19 @@ def test_table_stream_reads_single_file_and_folder_tables(spark, data_root, fold
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         assert spark.read.parquet(out).count() == source.count()
+
+
+def test_compacted_table_keeps_results_and_takes_later_batches(spark, folder):
+    from shopflow.sinks.upsert import compact
+    src, table, ckpt = f"{folder}/in", f"{folder}/table", f"{folder}/ckpt"
+    drop_file(spark, [(1, T0, "a a b")], LINE_SCHEMA, src)
+    schema = spark.read.parquet(src).schema
+    stream_running_totals(spark.readStream.schema(schema).parquet(src), table, ckpt)
+    drop_file(spark, [(2, T0, "b c")], LINE_SCHEMA, src)
+    stream_running_totals(spark.readStream.schema(schema).parquet(src), table, ckpt)
+    compact(spark, table, f"{folder}/compacted", ["word"])
+    assert read_batches(spark, f"{folder}/compacted").count() == 3
+    drop_file(spark, [(3, T0, "a d")], LINE_SCHEMA, src)
+    stream_running_totals(spark.readStream.schema(schema).parquet(src), f"{folder}/compacted", ckpt)
+    got = {r["word"]: r["count"] for r in read_running_totals(spark, f"{folder}/compacted").collect()}
+    assert got == {"a": 3, "b": 2, "c": 1, "d": 1}
