@@ -188,12 +188,6 @@ WHERE create_hour IS NOT NULL GROUP BY create_date, create_hour
 """
 
 
-QUEUED_BATCH_SUMS_SQL = f"""
-WITH {ORDERS_CTE_SQL}
-SELECT create_date, CAST(round(sum(CAST(total_amount AS DECIMAL(18,2))), 2) AS DECIMAL(18,2)) AS amount_sum
-FROM o WHERE total_amount IS NOT NULL GROUP BY create_date
-"""
-
 
 # -- order status and regional revenue ---------------------------------------------
 
