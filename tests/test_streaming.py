@@ -171,3 +171,49 @@ def test_compacted_table_keeps_results_and_takes_later_batches(spark, folder):
     stream_running_totals(spark.readStream.schema(schema).parquet(src), f"{folder}/compacted", ckpt)
     got = {r["word"]: r["count"] for r in read_running_totals(spark, f"{folder}/compacted").collect()}
     assert got == {"a": 3, "b": 2, "c": 1, "d": 1}
+
+
+def test_change_streams_in_three_arrivals_equal_batch(spark, data_root, folder):
+    import os
+
+    from shopflow.plans.changes import order_facts
+    from shopflow.plans.users import order_line_interval_join_job, user_dimension
+    from shopflow.streaming.changes import (
+        ORDER_COLUMNS,
+        ORDER_FIELDS,
+        PAIR_ORDER,
+        USER_FIELDS,
+        finish_orders,
+        latest_rows,
+        paired_lines,
+        read_keyed,
+        stream_keyed_topic,
+    )
+    from shopflow.streaming.runner import run_each_batch
+    feed = spark.read.parquet(os.path.join(data_root, "sf0.01", "row_changes.parquet"))
+    src = f"{folder}/in"
+    cuts = feed.agg(F.percentile_approx("change_seq", [0.33, 0.66])).first()[0]
+    for part in (F.col("change_seq") <= cuts[0],
+                 (F.col("change_seq") > cuts[0]) & (F.col("change_seq") <= cuts[1]),
+                 F.col("change_seq") > cuts[1]):
+        feed.where(part).coalesce(1).write.mode("append").parquet(src)
+
+    def stream():
+        return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(src)
+
+    stream_keyed_topic(stream(), "order_info", ORDER_FIELDS, f"{folder}/o", f"{folder}/oc")
+    got_orders = sorted(map(str, finish_orders(read_keyed(spark, f"{folder}/o")).select(*ORDER_COLUMNS).collect()))
+    assert got_orders == sorted(map(str, order_facts(feed).collect()))
+
+    stream_keyed_topic(stream(), "user_info", USER_FIELDS, f"{folder}/u", f"{folder}/uc")
+    got_users = sorted(map(str, read_keyed(spark, f"{folder}/u").select(*USER_FIELDS).collect()))
+    assert got_users == sorted(map(str, user_dimension(feed).collect()))
+
+    def land(batch, batch_id):
+        write_batch(batch, f"{folder}/p", batch_id)
+    run_each_batch(paired_lines(stream(), stream()), land, f"{folder}/pc")
+    pairs = latest_rows(read_batches(spark, f"{folder}/p"), ["order_detail_id"], PAIR_ORDER)
+    got_pairs = sorted((r["order_detail_id"], r["id"]) for r in pairs.collect())
+    want = sorted((r["order_detail_id"], r["order_id"])
+                  for r in order_line_interval_join_job(spark, os.path.join(data_root, "sf0.01")).collect())
+    assert got_pairs == want and len(want) > 0
