@@ -350,3 +350,36 @@ def startup_stage_counts_job(spark: SparkSession, data_dir: str, batch_interval:
     raw = read_table(spark, data_dir, "startup_msgs")
     batched = raw.withColumn("batch", F.window("recv_ts", batch_interval).start)
     return stage_counts(batched)
+
+
+# -- new and returning devices ---------------------------------------------------
+
+def daily_new_devices(first_records: DataFrame) -> DataFrame:
+    """Per UTC day: active devices, devices active for the first time ever,
+    and returning devices (active that day and on some earlier day).
+
+    From the daily-active table: each device's first day comes from one
+    aggregation by device, then both counts from one aggregation by day
+    over the device-day rows joined to that first day.
+    """
+    firsts = first_records.groupBy("mid").agg(F.min("log_date").alias("_first_day"))
+    days = first_records.select("log_date", "mid").join(firsts, "mid")
+    return days.groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("active"),
+        F.count_if(F.col("log_date") == F.col("_first_day")).alias("new_devices")
+    ).select("log_date", F.col("active").cast("bigint"), F.col("new_devices").cast("bigint"),
+             (F.col("active") - F.col("new_devices")).cast("bigint").alias("returning"))
+
+
+def daily_new_devices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_new_devices(daily_active_devices_job(spark, data_dir))
+
+
+DAILY_NEW_DEVICES_SQL = f"""
+WITH {_STARTUP_VALID_SQL},
+d AS (SELECT DISTINCT log_date, mid FROM s),
+f AS (SELECT mid, min(log_date) AS first_day FROM d GROUP BY mid)
+SELECT log_date, count(*) AS active, count(*) FILTER (WHERE log_date = first_day) AS new_devices,
+       count(*) FILTER (WHERE log_date > first_day) AS returning
+FROM d JOIN f USING (mid) GROUP BY log_date
+"""

@@ -20,6 +20,7 @@ CASES = [
     (logs.log_rejects_job, logs.LOG_REJECTS_SQL),
     (logs.daily_active_devices_job, logs.DAILY_ACTIVE_DEVICES_SQL),
     (logs.daily_active_counts_job, logs.DAILY_ACTIVE_COUNTS_SQL),
+    (logs.daily_new_devices_job, logs.DAILY_NEW_DEVICES_SQL),
     (logs.device_day_activity_job, logs.DEVICE_DAY_ACTIVITY_SQL),
     (logs.explode_event_fields_job, logs.EXPLODE_EVENT_FIELDS_SQL),
     (logs.coupon_alerts_job, logs.COUPON_ALERTS_SQL),
