@@ -329,19 +329,22 @@ def stage_counts(startups: DataFrame, batch_col: str = "batch") -> DataFrame:
     device-day was not seen in an earlier batch) and ``first_per_device``
     (after removing repeats of a device-day within the batch).
 
-    Long format (one row per batch and stage) built from three aggregates
-    and a union, so no join of counts is needed. The first batch of each
-    device-day comes from one grouped aggregate.
+    Valid records are first counted per (device-day, batch), which reduces a
+    busy device map-side; each device-day's first batch is then a window
+    minimum over those few rows, and the stage counts are sums over them.
+    Long format (one row per batch and stage), built by a union.
     """
     received = startups.groupBy(batch_col).agg(F.count(F.lit(1)).alias("rows")) \
         .withColumn("stage", F.lit("received"))
-    valid = valid_records(parse_log_records(startups, STARTUP_FIELDS)).select("log_date", "mid", batch_col)
-    first_batch = valid.groupBy("log_date", "mid").agg(F.min(batch_col).alias("_first"))
-    unseen = valid.join(first_batch, ["log_date", "mid"]).where(F.col(batch_col) == F.col("_first"))
-    unseen_counts = unseen.groupBy(batch_col).agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit("unseen"))
-    firsts = first_batch.groupBy(F.col("_first").alias(batch_col)).agg(F.count(F.lit(1)).alias("rows")) \
-        .withColumn("stage", F.lit("first_per_device"))
-    return received.unionByName(unseen_counts).unionByName(firsts).select(batch_col, "stage", "rows")
+    valid = valid_records(parse_log_records(startups, STARTUP_FIELDS))
+    per_batch = valid.groupBy("log_date", "mid", batch_col).agg(F.count(F.lit(1)).alias("n"))
+    first = per_batch.withColumn("_first", F.min(batch_col).over(Window.partitionBy("log_date", "mid"))) \
+        .where(F.col(batch_col) == F.col("_first"))
+    stages = first.groupBy(batch_col).agg(F.sum("n").alias("unseen"), F.count(F.lit(1)).alias("first_per_device"))
+    counted = stages.select(batch_col, F.explode(F.array(
+        F.struct(F.lit("unseen").alias("stage"), F.col("unseen").alias("rows")),
+        F.struct(F.lit("first_per_device").alias("stage"), F.col("first_per_device").alias("rows")))).alias("s"))
+    return received.unionByName(counted.select(batch_col, "s.rows", "s.stage")).select(batch_col, "stage", "rows")
 
 
 def startup_stage_counts_job(spark: SparkSession, data_dir: str, batch_interval: str = "1 hour") -> DataFrame:
