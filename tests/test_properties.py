@@ -76,3 +76,44 @@ def test_apply_edits_matches_sequential_replay(spark, stored, edits, parts):
             versions[c] = []
     want = {c: (max(v)[0], max(v)[2]) for c, v in versions.items() if v}
     assert got == want
+
+
+def brute_alerts(events, window_ms=300_000, slide_ms=5_000, min_accounts=3):
+    """Every window enumerated explicitly; events are (mid, uid, itemid, evid, ts, offset)."""
+    by_mid = defaultdict(list)
+    for e in events:
+        by_mid[e[0]].append(e)
+    kept = {}
+    for mid, evs in by_mid.items():
+        lo = (min(e[4] for e in evs) // slide_ms) * slide_ms - window_ms
+        hi = max(e[4] for e in evs)
+        for start in range(lo, hi + slide_ms, slide_ms):
+            inside = [e for e in evs if start <= e[4] < start + window_ms]
+            if not inside or any(e[3] == "clickItem" for e in inside):
+                continue
+            uids = sorted({e[1] for e in inside if e[3] == "coupon" and e[1] is not None})
+            if len(uids) < min_accounts:
+                continue
+            items = sorted({e[2] for e in inside if e[3] == "coupon" and e[2] is not None})
+            kinds = [e[3] for e in sorted(inside, key=lambda e: (e[4], e[5])) if e[3] is not None]
+            end = start + window_ms
+            minute = end // 60_000
+            if (mid, minute) not in kept or kept[(mid, minute)][0] < end:
+                kept[(mid, minute)] = (end, uids, items, kinds)
+    return {f"{m}-{minute}": v for (m, minute), v in kept.items()}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=st.lists(st.tuples(st.sampled_from(["m1", "m2"]), st.sampled_from(["a", "b", "c", "d", None]),
+                                 st.sampled_from(["i1", "i2", None]),
+                                 st.sampled_from(["coupon", "coupon", "coupon", "clickItem", "addCart"]),
+                                 st.integers(0, 900)),
+                       min_size=1, max_size=25))
+def test_coupon_alerts_match_every_window_enumerated(spark, events):
+    from shopflow.plans.logs import coupon_alerts
+    base = 3_600_000 * 1000 - 120_000  # close before a bucket boundary
+    rows = [(mid, uid, item, evid, base + s * 1000, i) for i, (mid, uid, item, evid, s) in enumerate(events)]
+    df = spark.createDataFrame(rows, "mid string, uid string, itemid string, evid string, ts long, msg_offset long")
+    got = {r["doc_id"]: (r["ts"], r["uids"], r["item_ids"], r["events"])
+           for r in coupon_alerts(df, bucket_ms=600_000).collect()}
+    assert got == brute_alerts(rows)
