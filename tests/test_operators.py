@@ -103,3 +103,28 @@ def test_search_tokens(spark):
     df = spark.createDataFrame([("Brisk red 篮球 X89",), ("游泳",), (None,)], "t string")
     got = [r[0] for r in df.select(tokens(F.col("t"))).collect()]
     assert got == [["brisk", "red", "篮", "球", "x89"], ["游", "泳"], None]
+
+
+def test_explode_skips_null_and_empty(spark):
+    from shopflow.operators.relational import explode_array, explode_map
+    df = spark.createDataFrame([(1, ["a", "b"], {"k": "v"}), (2, None, None), (3, [], {})],
+                               "id int, arr array<string>, m map<string,string>")
+    assert sorted((r["id"], r["col"]) for r in explode_array(df, "arr", ["id"]).collect()) == [(1, "a"), (1, "b")]
+    assert [(r["id"], r["key"], r["value"]) for r in explode_map(df, "m", ["id"]).collect()] == [(1, "k", "v")]
+
+
+def test_mergeable_mean_through_sql(spark):
+    from shopflow.functions.sql import MEAN_AGG, register_sql_functions
+    register_sql_functions(spark, ["mean_finish"])
+    rows = spark.createDataFrame([(20.0,), (19.0,), (18.0,), (None,)], "x double").repartition(3)
+    got = spark.sql(f"SELECT {MEAN_AGG.format('x')} AS m FROM {{t}}", t=rows).first()["m"]
+    empty = spark.sql(f"SELECT {MEAN_AGG.format('x')} AS m FROM {{t}}", t=rows.where("x > 100")).first()["m"]
+    assert got == 19.0 and empty is None
+
+
+def test_match_text_on_single_han_character(spark):
+    from shopflow.operators.search import match_text, term_filter
+    df = spark.createDataFrame([(1, "篮球", "0621"), (2, "游泳", "0621"), (3, "篮球", "0622")],
+                               "id int, favo string, class_id string")
+    hits = match_text(term_filter(df, "class_id", "0621"), "favo", "球")
+    assert [r["id"] for r in hits.collect()] == [1]

@@ -217,3 +217,15 @@ def test_change_streams_in_three_arrivals_equal_batch(spark, data_root, folder):
     want = sorted((r["order_detail_id"], r["order_id"])
                   for r in order_line_interval_join_job(spark, os.path.join(data_root, "sf0.01")).collect())
     assert got_pairs == want and len(want) > 0
+
+
+def test_each_queued_batch_is_summed_alone(spark, folder):
+    from shopflow.streaming.files import read_batch_sums, stream_batch_sums
+    for copy in range(5):
+        spark.createDataFrame([(f"c{copy}", float(v)) for v in range(1, 6)], "create_date string, total_amount double") \
+            .coalesce(1).write.mode("append").parquet(f"{folder}/queue")
+    schema = spark.read.parquet(f"{folder}/queue").schema
+    stream_batch_sums(spark, f"{folder}/queue", schema, "create_date", "total_amount", f"{folder}/t", f"{folder}/c")
+    sums = [float(r["amount_sum"]) for r in read_batch_sums(spark, f"{folder}/t", "create_date").collect()]
+    assert sums == [15.0] * 5 and sum(sums) == 75.0
+    assert read_batches(spark, f"{folder}/t").select("batch_id").distinct().count() == 5
