@@ -25,9 +25,10 @@ def date_of_epoch_ms(ts_ms: Column | str) -> Column:
     """UTC calendar date of an epoch-millisecond instant, as ``yyyy-MM-dd``.
 
     Computed arithmetically so the result does not depend on the session
-    time zone; negative instants (clocks before 1970) floor correctly.
+    time zone; negative instants (clocks before 1970) floor correctly, and an
+    instant beyond the date range gives null instead of failing the job.
     """
-    days = F.floor(_col(ts_ms) / F.lit(MS_PER_DAY)).cast("int")
+    days = F.floor(_col(ts_ms) / F.lit(MS_PER_DAY)).try_cast("int")
     return F.date_from_unix_date(days).cast("string")
 
 

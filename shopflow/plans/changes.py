@@ -164,7 +164,7 @@ def gmv_totals(facts: DataFrame) -> DataFrame:
     and per creation hour. Amounts are summed exactly as decimals parsed
     from their text; a group without amounts has a null total."""
     from shopflow.operators.aggregates import totals_by_grain
-    amount = F.when(is_decimal_text(F.col("amount_text")), F.col("amount_text").cast("decimal(18,2)"))
+    amount = F.when(is_decimal_text(F.col("amount_text")), F.col("amount_text").try_cast("decimal(18,2)"))
     out = totals_by_grain(facts, "create_date", "create_hour",
                           [F.count(F.lit(1)).alias("orders"), F.sum(amount).alias("gmv")])
     return out.select("create_date", "create_hour", F.col("orders").cast("bigint"),
@@ -235,7 +235,7 @@ FROM v GROUP BY order_id
 def province_gmv_daily(facts: DataFrame) -> DataFrame:
     """Orders and exact gross merchandise value per province and creation
     day, from the order facts (amounts summed as decimals from their text)."""
-    amount = F.when(is_decimal_text(F.col("amount_text")), F.col("amount_text").cast("decimal(18,2)"))
+    amount = F.when(is_decimal_text(F.col("amount_text")), F.col("amount_text").try_cast("decimal(18,2)"))
     return facts.groupBy("province_id", "create_date").agg(
         F.count(F.lit(1)).alias("orders"), F.sum(amount).cast("decimal(18,2)").alias("gmv"))
 

@@ -85,11 +85,12 @@ QUALIFY rank <= 3
 def explode_order_products(visits: DataFrame) -> DataFrame:
     """One row per element of each visit's comma-separated ordered-product
     list: ``session_id, action_time, product_id``. Null lists give nothing;
-    repeated rows and repeated elements are all kept."""
+    repeated rows and repeated elements are all kept; an element that is not
+    an integer gives a null id rather than failing the job."""
     return visits.select(
         "session_id", "action_time",
         F.explode(F.split(F.col("order_product_ids"), ",")).alias("product")
-    ).select("session_id", "action_time", F.col("product").cast("bigint").alias("product_id"))
+    ).select("session_id", "action_time", F.col("product").try_cast("bigint").alias("product_id"))
 
 
 def explode_order_products_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def stream_batch_sums(spark: SparkSession, folder: str, schema: T.StructType, ke
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy(key).agg(
-            F.round(F.sum(F.col(amount).cast("decimal(18,2)")), 2).cast("decimal(18,2)").alias("amount_sum"))
+            F.round(F.sum(F.col(amount).try_cast("decimal(18,2)")), 2).cast("decimal(18,2)").alias("amount_sum"))
         write_batch(sums, table, batch_id)
     return run_each_batch(stream, handle, checkpoint)
 

@@ -67,3 +67,9 @@ def test_registered_sql_functions(spark):
     row = spark.sql("SELECT add_name('x'), add_name(NULL), string_length('a😀'), string_length(NULL), "
                     "mean_finish(57.0, 3), mean_finish(0.0, 0)").first()
     assert list(row) == ["Name:x", "Name:null", 2, 0, 19.0, None]
+
+
+def test_out_of_range_instants_give_null_dates(spark):
+    rows = [(9_000_000_000_000_000_000,), (253_402_300_800_000,)]
+    got = col_values(spark, rows, "ts long", date_of_epoch_ms("ts"))
+    assert got[0] is None and got[1] == "+10000-01-01"
