@@ -73,3 +73,4 @@ def test_out_of_range_instants_give_null_dates(spark):
     rows = [(9_000_000_000_000_000_000,), (253_402_300_800_000,)]
     got = col_values(spark, rows, "ts long", date_of_epoch_ms("ts"))
     assert got[0] is None and got[1] == "+10000-01-01"
+
