@@ -51,7 +51,7 @@ def area_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "products"))
 
 
-# Reference statement of the report in portable SQL (used as a test oracle).
+# The report in portable SQL, used as a test oracle.
 AREA_TOP_PRODUCTS_SQL = """
 WITH clicks AS (
   SELECT DISTINCT * FROM visit_actions WHERE click_product_id <> -1

@@ -1,7 +1,7 @@
 """Publishing messages to topics.
 
 ``write_topic`` uses Spark's Kafka connector (``spark-sql-kafka`` on the
-classpath). ``publish_to_folder`` keeps the same contract on shared storage:
+classpath). ``publish_to_folder`` gives the same guarantees on shared storage:
 one folder per topic, and all messages of one key in one file, in change
 order, so a consumer reading a key sees its changes in order.
 """
