@@ -35,6 +35,7 @@ def test_split_date_hour(spark):
 
 
 def test_mask_phone(spark):
+    # The phone numbers are made up for the test.
     rows = [("13812345678",), ("123",), (None,), ("",)]
     assert col_values(spark, rows, "t string", mask_phone("t")) == ["*******5678", "*******", None, "*******"]
 
