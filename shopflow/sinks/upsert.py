@@ -29,14 +29,27 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
      .partitionBy(*partition_by, BATCH).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All batches written so far (an empty frame of ``schema`` when none)."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                 text_columns: Sequence[str] = ()) -> DataFrame:
+    """All batches written so far (an empty frame of ``schema`` when none).
+
+    Partition folder values are typed by Spark's discovery (a date-like
+    ``log_date=2026-03-02`` would come back as a DATE); ``text_columns``
+    names partition columns that must stay text, and the folder is then read
+    with an explicit schema.
+    """
     try:
-        return spark.read.parquet(path)
+        batches = spark.read.parquet(path)
     except AnalysisException:
         if schema is None:
             raise
-        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]))
+        fields = [f for f in schema.fields if f.name != BATCH] + [T.StructField(BATCH, T.LongType())]
+        return spark.createDataFrame([], T.StructType(fields))
+    if not text_columns:
+        return batches
+    fixed = T.StructType([T.StructField(f.name, T.StringType(), True) if f.name in text_columns else f
+                          for f in batches.schema.fields])
+    return spark.read.schema(fixed).parquet(path)
 
 
 def latest_rows(batches: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

@@ -66,3 +66,15 @@ def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(folder)
+
+
+def query_tables(spark: SparkSession, statement: str, views: dict[str, DataFrame] | None = None,
+                 database: str | None = None) -> DataFrame:
+    """Run SQL over catalog tables and temporary views: ``views`` are
+    registered under their names first (so statements can chain them), and
+    ``database`` becomes the current database when given."""
+    if database:
+        spark.catalog.setCurrentDatabase(database)
+    for name, df in (views or {}).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(statement)

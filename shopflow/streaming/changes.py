@@ -127,7 +127,7 @@ def sale_details_stream_job(spark: SparkSession, data_dir: str, as_of: str = SAL
         return sale_details(batch, dimension, accounts, as_of, keep=PAIR_ORDER)
 
     stream_pairs(spark, data_dir, f"{run}/table", f"{run}/checkpoint", enrich, partition_by=["dt"])
-    table = latest_rows(read_batches(spark, f"{run}/table"), ["order_detail_id"], PAIR_ORDER)
+    table = latest_rows(read_batches(spark, f"{run}/table", text_columns=["dt"]), ["order_detail_id"], PAIR_ORDER)
     details = table.drop(*PAIR_ORDER).select(
         "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "user_gender",
         "user_age", "user_level", "sku_price", "sku_name", "dt")

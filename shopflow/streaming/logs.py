@@ -75,7 +75,7 @@ def raw_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     streams = {"startup": read_table_stream(spark, data_dir, "startup_msgs"),
                "event": read_table_stream(spark, data_dir, "event_msgs")}
     land_raw_logs(streams, f"{run}/table", f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/table").select(*RAW_COLUMNS)
+    return read_batches(spark, f"{run}/table", text_columns=["topic"]).select(*RAW_COLUMNS)
 
 
 RAW_LOG_INGEST_SQL = """
@@ -88,21 +88,45 @@ SELECT DISTINCT 'event' AS topic, msg_offset, kafka_partition, recv_ts, value FR
 # -- daily active devices ------------------------------------------------------
 
 def stream_daily_active(startups: DataFrame, table: str, quarantine: str, checkpoint: str,
-                        available_now: bool = True):
+                        available_now: bool = True, counts: str | None = None):
     """First start-up per (log_date, mid): each batch keeps its own first
     records; readers keep the first over all batches, so late records still
-    win when they are earlier, and replays change nothing."""
+    win when they are earlier, and replays change nothing.
+
+    With ``counts``, each batch also records its stage counts there:
+    ``received`` rows, ``unseen`` valid rows whose device-day no earlier batch
+    stored (looked up only in the dates the batch touches, by partition
+    pruning) and ``first_per_device`` after in-batch deduplication.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_log_records(batch, STARTUP_FIELDS).persist()
         _quarantine(parsed, "startup", quarantine, batch_id)
-        firsts = first_per_key(valid_records(parsed).select(*DEVICE_COLUMNS), ["log_date", "mid"], ["ts", "msg_offset"])
-        write_batch(firsts, table, batch_id)
+        valid = valid_records(parsed).select(*DEVICE_COLUMNS)
+        if counts:
+            _stage_counts(parsed, valid, table, counts, batch_id)
+        firsts = first_per_key(valid, ["log_date", "mid"], ["ts", "msg_offset"])
+        write_batch(firsts, table, batch_id, partition_by=["log_date"])
         parsed.unpersist()
     return run_each_batch(startups, handle, checkpoint, available_now=available_now)
 
 
+def _stage_counts(parsed: DataFrame, valid: DataFrame, table: str, counts: str, batch_id: int) -> None:
+    spark = parsed.sparkSession
+    dates = [r[0] for r in valid.select("log_date").distinct().collect()]
+    seen = (read_batches(spark, table, valid.schema, text_columns=["log_date"])
+            .where(F.col("log_date").isin(dates) & (F.col(BATCH) < batch_id))
+            .select("log_date", "mid").distinct())
+    unseen = valid.join(seen, ["log_date", "mid"], "left_anti")
+    stages = (parsed.agg(F.count(F.lit(1)).alias("n")).select(F.lit("received").alias("stage"), "n")
+              .unionByName(unseen.agg(F.count(F.lit(1)).alias("n")).select(F.lit("unseen").alias("stage"), "n"))
+              .unionByName(unseen.select("log_date", "mid").distinct().agg(F.count(F.lit(1)).alias("n"))
+                           .select(F.lit("first_per_device").alias("stage"), "n")))
+    write_batch(stages.select("stage", F.col("n").alias("rows")), counts, batch_id)
+
+
 def read_daily_active(spark: SparkSession, table: str) -> DataFrame:
-    return first_rows(read_batches(spark, table), ["log_date", "mid"], ["ts", "msg_offset"]).select(*DEVICE_COLUMNS)
+    return first_rows(read_batches(spark, table, text_columns=["log_date"]), ["log_date", "mid"],
+                      ["ts", "msg_offset"]).select(*DEVICE_COLUMNS)
 
 
 def daily_active_devices_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +171,8 @@ def alert_batch(batch: DataFrame, batch_id: int, landed: str, alerts: str, quara
     parsed = parse_log_records(batch, EVENT_FIELDS).persist()
     _quarantine(parsed, "event", quarantine, batch_id)
     new = valid_records(parsed).dropDuplicates(["msg_offset"]).select(*EVENT_COLUMNS).persist()
-    earlier = read_batches(spark, landed, new.schema).where(F.col(BATCH) < batch_id).drop(BATCH)
+    earlier = (read_batches(spark, landed, new.schema, text_columns=["log_date"])
+               .where(F.col(BATCH) < batch_id).drop(BATCH))
     first_load = earlier.limit(1).count() == 0
     write_batch(new, landed, batch_id, partition_by=["log_date"])
     cached = [new, parsed]
@@ -198,7 +223,7 @@ def _stored_alert_minutes(spark: SparkSession, alerts: str, batch_id: int) -> Da
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """The alert documents: per doc_id the latest write, tombstones removed.
     The folder holds one subfolder per alert_date and is read as one table."""
-    docs = latest_rows(read_batches(spark, alerts), ["doc_id"])
+    docs = latest_rows(read_batches(spark, alerts, text_columns=["alert_date"]), ["doc_id"])
     return docs.where(~F.col("deleted")).select(*ALERT_COLUMNS)
 
 

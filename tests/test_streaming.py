@@ -128,7 +128,9 @@ def test_coupon_stream_in_three_arrivals_equals_batch(spark, data_root, folder):
         raw.where(part).coalesce(1).write.mode("append").parquet(src)
     stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(src)
     stream_coupon_alerts(stream, f"{folder}/e", f"{folder}/a", f"{folder}/q", f"{folder}/c")
-    got = sorted(tuple(map(str, r)) for r in read_alerts(spark, f"{folder}/a").collect())
+    alerts = read_alerts(spark, f"{folder}/a")
+    assert dict(alerts.dtypes)["alert_date"] == "string"
+    got = sorted(tuple(map(str, r)) for r in alerts.collect())
     want = sorted(tuple(map(str, r)) for r in coupon_alerts(parse_events(raw)).collect())
     assert got == want and len(want) > 0
 
@@ -229,3 +231,21 @@ def test_each_queued_batch_is_summed_alone(spark, folder):
     sums = [float(r["amount_sum"]) for r in read_batch_sums(spark, f"{folder}/t", "create_date").collect()]
     assert sums == [15.0] * 5 and sum(sums) == 75.0
     assert read_batches(spark, f"{folder}/t").select("batch_id").distinct().count() == 5
+
+
+def test_daily_active_stream_records_stage_counts(spark, folder):
+    src = f"{folder}/in"
+    drop_file(spark, startup_rows([(1, "m1", 50_000), (2, "m2", 70_000), (2, "m2", 70_000)]), RAW_SCHEMA, src)
+    schema = spark.read.parquet(src).schema
+
+    def run():
+        stream_daily_active(spark.readStream.schema(schema).parquet(src), f"{folder}/t", f"{folder}/q",
+                            f"{folder}/c", counts=f"{folder}/n")
+
+    run()
+    drop_file(spark, startup_rows([(3, "m1", 60_000), (4, "m3", 5), (5, "m3", 6)]) + [(6, 0, T0, "{bad")],
+              RAW_SCHEMA, src)
+    run()
+    got = {(r["batch_id"], r["stage"]): r["rows"] for r in read_batches(spark, f"{folder}/n").collect()}
+    assert got == {(0, "received"): 3, (0, "unseen"): 3, (0, "first_per_device"): 2,
+                   (1, "received"): 4, (1, "unseen"): 2, (1, "first_per_device"): 1}
