@@ -128,3 +128,13 @@ def test_match_text_on_single_han_character(spark):
                                "id int, favo string, class_id string")
     hits = match_text(term_filter(df, "class_id", "0621"), "favo", "球")
     assert [r["id"] for r in hits.collect()] == [1]
+
+
+def test_query_tables_chains_views(spark):
+    from shopflow.sources.files import query_tables
+    visits = spark.createDataFrame([(1, 10), (2, 10), (3, 20)], "click_product_id long, city_id long")
+    cities = spark.createDataFrame([(10, "North"), (20, "South")], "city_id long, area string")
+    joined = query_tables(spark, "SELECT v.click_product_id, c.area FROM v JOIN c USING (city_id)",
+                          {"v": visits, "c": cities})
+    out = query_tables(spark, "SELECT area, count(*) AS n FROM j GROUP BY area ORDER BY area", {"j": joined})
+    assert [(r["area"], r["n"]) for r in out.collect()] == [("North", 2), ("South", 1)]
