@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
 BLOCK_BYTES = 1 << 20
@@ -36,6 +37,7 @@ def _byte_values() -> np.ndarray:
 
 
 _VALUE = _byte_values()
+_INNER_VALUE = np.where(_VALUE == 0, mix(np.arange(256, dtype=np.uint64) + _STEP), _VALUE)
 _IS_WORD = _VALUE != 0
 
 
@@ -48,18 +50,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[starts[0]:starts[-1]], starts - starts[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and each row's first word.
-
-    The second array has one more entry than the column has rows.
-    """
-    data, rows = text_bytes(texts)
-    begins = _IS_WORD[data]
-    if len(begins):
-        after = begins[:-1].copy()
-        after[rows[(rows > 0) & (rows < len(data))] - 1] = False
-        begins[1:] &= ~after
-    begins = np.flatnonzero(begins)
+def _run_hashes(data: np.ndarray, begins: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hash of each run of bytes, from one begin to the next, by ``values``."""
     hashes = np.empty(len(begins), np.uint64)
     at = 0
     while at < len(begins):
@@ -68,11 +60,45 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         block = data[low:begins[end] if end < len(begins) else len(data)]
         powers = np.full(len(block), _STEP)
         powers[0] = 1
-        sums = np.add.reduceat(_VALUE[block] * np.cumprod(powers), begins[at:end] - low)
+        sums = np.add.reduceat(values[block] * np.cumprod(powers), begins[at:end] - low)
         powers[1:] = _BACK
         hashes[at:end] = sums * np.cumprod(powers)[begins[at:end] - low]
         at = end
-    return mix(hashes), np.searchsorted(begins, rows)
+    return mix(hashes)
+
+
+def word_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Byte position of each word; a word ends with its row."""
+    begins = _IS_WORD[data]
+    if len(begins):
+        before = begins[:-1].copy()
+        before[rows[(rows > 0) & (rows < len(data))] - 1] = False
+        begins[1:] &= ~before
+    return np.flatnonzero(begins)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words in order, and each row's first word.
+
+    The second array has one more entry than the column has rows.
+    """
+    data, rows = text_bytes(texts)
+    begins = word_starts(data, rows)
+    return _run_hashes(data, begins, _VALUE), np.searchsorted(begins, rows)
+
+
+def line_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all lines, and each row's first line.
+
+    Spaces around a line don't count; a line with nothing else has hash 0. A
+    null text is one empty line.
+    """
+    lines = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), "\n")
+    data, begins = text_bytes(pc.ascii_trim(lines.flatten(), characters=SPACES.decode()))
+    full = np.flatnonzero(np.diff(begins))
+    hashes = np.zeros(len(begins) - 1, np.uint64)
+    hashes[full] = _run_hashes(data, begins[full], _INNER_VALUE)
+    return hashes, np.concatenate(([0], np.cumsum(pc.list_value_length(lines).to_numpy())))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
