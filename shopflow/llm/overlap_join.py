@@ -26,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.graph import components, written
@@ -187,8 +187,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     profiles = written(docs.mapInArrow(_profiles(size, percent), "doc_id long, n_shingles long, keys array<long>"),
                        "shingle_keys")
     keyed = profiles.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    clusters = components(keyed.join(shared, "key").select("doc_id", "first"))
+    clusters = components(keyed.select("doc_id", F.min("doc_id").over(Window.partitionBy("key")).alias("first")).where("first < doc_id"))
 
     sized = clusters.join(profiles.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_shingles").alias("n")), "node")
     totals = sized.groupBy("root").agg(F.ceil(F.sum("n") / shingles_per_task).alias("tasks"))
@@ -200,7 +199,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.greatest("tasks", F.lit(1))).cast("int")))
     many = max(1, math.ceil((sized.agg(F.sum("n")).first()[0] or 0) / shingles_per_task * 4))
     unit = F.when(F.col("tasks") > 1, F.col("cluster")).otherwise(-1 - F.pmod(F.xxhash64("cluster"), F.lit(many)))
-    texts = docs.join(placed, "doc_id").withColumn("unit", unit)
+    # The table of clusters grows with the corpus, so it is never broadcast.
+    texts = written(docs.join(placed.hint("merge"), "doc_id").withColumn("unit", unit), "cluster_texts")
     schema = "a long, b long"
     links = written(texts.withColumn("part", F.explode(spread)).withColumn("query", F.lit(True))
                     .groupBy("unit", "part").applyInArrow(_groups(size, percent), schema), "similar")

@@ -87,6 +87,20 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _run_hashes(data, begins, _VALUE), np.searchsorted(begins, rows)
 
 
+def word_prefix_hashes(texts: pa.Array, size: int) -> np.ndarray:
+    """Hashes of the first ``size`` bytes of all words (shorter words whole)."""
+    data, rows = text_bytes(texts)
+    begins = word_starts(data, rows)
+    ends = np.append(begins[1:], len(data))
+    hashes, inside = np.zeros(len(begins), np.uint64), np.ones(len(begins), bool)
+    for k in range(size):
+        inside &= begins + k < ends
+        value = _VALUE[data[np.minimum(begins + k, len(data) - 1)]]
+        inside &= value != 0
+        hashes = hashes * _STEP + np.where(inside, value, np.uint64(0))
+    return mix(hashes + np.uint64(size))
+
+
 def line_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all lines, and each row's first line.
 
