@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.graph import written
-from shopflow.llm.words import slices, text_bytes
+from shopflow.llm.words import slices, string_hashes, text_bytes
 from shopflow.tables import read_table
 
 # How byte-level BPE vocabularies of this family split texts.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PACK_BYTES = 24 << 20
+WORDS_PER_TASK = 500_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -50,15 +51,29 @@ def split_words(text: str, special: regex.Pattern | None) -> list[str]:
     return [w for i, part in enumerate(special.split(text)) for w in ([part] if i % 2 else WORD.findall(part))]
 
 
+def _to_bytes(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
+
+
 def _pack(special: regex.Pattern | None, pack_bytes: int):
     def packed(ids: list, codes: list[np.ndarray], words: dict[str, int]) -> pa.RecordBatch:
-        cuts = np.cumsum([0, *map(len, codes)])
-        lists = pa.LargeListArray.from_arrays(pa.array(cuts, pa.int64()), pa.array(np.concatenate(codes)))
-        sink = pa.BufferOutputStream()
-        docs = pa.record_batch([pa.concat_arrays(ids), lists], ["doc_id", "codes"])
-        with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            stream.write_batch(docs)
-        return pa.record_batch([pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([list(words)], pa.list_(pa.string()))], ["docs", "words"])
+        # Frequent words get low numbers, and bytes of one rank lie together: both compress well.
+        used = np.concatenate(codes)
+        order = np.argsort(-np.bincount(used, minlength=len(words)), kind="stable")
+        rank = np.empty(len(words), np.uint32)
+        rank[order] = np.arange(len(words))
+        planes = rank[used].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+        docs = pa.record_batch([pa.concat_arrays(ids), pa.array(map(len, codes), pa.int64())], ["doc_id", "n"])
+        return pa.record_batch([pa.array([_to_bytes(docs)], pa.binary()), pa.array([pa.compress(planes, "zstd", asbytes=True)], pa.binary()),
+                                pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(list(words), pa.string()).take(pa.array(order)))],
+                               ["docs", "codes", "words"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, codes, words, size = [], [], {}, 0
@@ -75,32 +90,57 @@ def _pack(special: regex.Pattern | None, pack_bytes: int):
     return run
 
 
-def _encode(tokenizer: str):
+def _deal(parts: int):
+    """Deal each pack's words over ``parts`` by hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pack, words in zip(batch.column("pack").to_pylist(), batch.column("words"), strict=True):
+                part = string_hashes(words.values) % np.uint64(parts)
+                order = np.argsort(part, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+                for k in np.flatnonzero(np.diff(cuts)):
+                    codes = pa.array(order[cuts[k]:cuts[k + 1]], pa.int32())
+                    rows = _to_bytes(pa.record_batch([codes, words.values.take(codes)], ["code", "word"]))
+                    yield pa.record_batch([pa.array([k], pa.int32()), pa.array([pack], pa.int64()), pa.array([rows], pa.binary())], ["part", "pack", "words"])
+    return run
+
+
+def _encode(tokenizer: str):
+    """Encode each distinct word of one part once, for all packs."""
+    def run(table: pa.Table) -> pa.Table:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(tokenizer)
         model.no_truncation()
         model.no_padding()
-        for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            ids = pa.array([array("I", e.ids).tobytes() for e in model.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)], pa.binary())
-            yield pa.record_batch([batch.column("pack"), batch.column("code"), ids.take(words.indices)], ["pack", "code", "ids"])
+        packs = [_from_bytes(rows) for rows in table["words"].to_pylist()]
+        words = pa.concat_arrays([chunk for pack in packs for chunk in pack["word"].chunks]).dictionary_encode()
+        ids = []
+        for at in range(0, len(words.dictionary), 20_000):
+            encoded = model.encode_batch(words.dictionary.slice(at, 20_000).to_pylist(), add_special_tokens=False)
+            ids += [array("I", e.ids).tobytes() for e in encoded]
+        ids, at, out = pa.array(ids, pa.binary()), 0, []
+        for pack in packs:
+            out.append(_to_bytes(pa.record_batch([pack["code"].combine_chunks(), ids.take(words.indices.slice(at, len(pack)))], ["code", "ids"])))
+            at += len(pack)
+        return pa.table({"pack": table["pack"], "ids": pa.array(out, pa.binary())})
     return run
 
 
 def _assemble(packs: pa.Table, words: pa.Table) -> pa.Table:
-    table = words.sort_by("code")["ids"].to_pylist()
-    out = []
-    for pack in packs["docs"].to_pylist():
-        docs = pa.ipc.open_stream(pack).read_all()
-        ids = [b"".join(map(table.__getitem__, codes.values.to_numpy().tolist())) for codes in docs["codes"]]
-        out.append(pa.table({"doc_id": docs["doc_id"], "ids": pa.array(ids, pa.binary())}))
-    return pa.concat_tables(out)
-
-
-def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", pack_bytes: int = PACK_BYTES) -> DataFrame:
+    parts = [_from_bytes(rows) for rows in words["ids"].to_pylist()]
+    table = pa.concat_tables(parts).sort_by("code")["ids"].to_pylist() if parts else []
+    docs = _from_bytes(packs["docs"][0].as_py())
+    ends = np.cumsum([0, *docs["n"].to_pylist()])
+    planes = pa.decompress(packs["codes"][0].as_py(), int(4 * ends[-1]), "zstd")
+    codes = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    ids = pa.array((b"".join(map(table.__getitem__, codes[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:], strict=True)), pa.binary())
+    return pa.table({"doc_id": docs["doc_id"], "ids": ids})
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
+                 pack_bytes: int = PACK_BYTES, words_per_task: int = WORDS_PER_TASK) -> DataFrame:
     """Token ids of every text, as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the content of a byte-level BPE file of the tokenizers
@@ -111,11 +151,12 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     added = added_tokens(tokenizer)
     special = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
     read = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    packs = written(read.mapInArrow(_pack(special, pack_bytes), "docs binary, words array<string>")
-                    .select(F.monotonically_increasing_id().alias("pack"), "docs", "words"), "word_packs")
-    words = (packs.select("pack", F.posexplode("words").alias("code", "word")).repartition("word").sortWithinPartitions("word")
-             .mapInArrow(_encode(tokenizer), "pack long, code int, ids binary"))
-    return packs.select("pack", "docs").groupBy("pack").cogroup(words.groupBy("pack")).applyInArrow(
+    packs = written(read.mapInArrow(_pack(special, pack_bytes), "docs binary, codes binary, words array<string>")
+                    .select(F.monotonically_increasing_id().alias("pack"), "docs", "codes", "words"), "word_packs")
+    parts = -(-(packs.agg(F.sum(F.size("words"))).first()[0] or 1) // words_per_task)
+    words = (packs.select("pack", "words").mapInArrow(_deal(parts), "part int, pack long, words binary")
+             .groupBy("part").applyInArrow(_encode(tokenizer), "pack long, ids binary"))
+    return packs.select("pack", "docs", "codes").groupBy("pack").cogroup(words.groupBy("pack")).applyInArrow(
         _assemble, f"doc_id {read.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 

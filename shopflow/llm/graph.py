@@ -15,7 +15,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     step that was running, and expensive steps run once.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -101,6 +101,15 @@ def word_prefix_hashes(texts: pa.Array, size: int) -> np.ndarray:
     return mix(hashes + np.uint64(size))
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """64-bit hashes of whole strings, A-Z as a-z (null and empty: 0)."""
+    data, begins = text_bytes(strings)
+    full = np.flatnonzero(np.diff(begins))
+    hashes = np.zeros(len(begins) - 1, np.uint64)
+    hashes[full] = _run_hashes(data, begins[full], _INNER_VALUE)
+    return hashes
+
+
 def line_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all lines, and each row's first line.
 
@@ -108,10 +117,7 @@ def line_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     null text is one empty line.
     """
     lines = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), "\n")
-    data, begins = text_bytes(pc.ascii_trim(lines.flatten(), characters=SPACES.decode()))
-    full = np.flatnonzero(np.diff(begins))
-    hashes = np.zeros(len(begins) - 1, np.uint64)
-    hashes[full] = _run_hashes(data, begins[full], _INNER_VALUE)
+    hashes = string_hashes(pc.ascii_trim(lines.flatten(), characters=SPACES.decode()))
     return hashes, np.concatenate(([0], np.cumsum(pc.list_value_length(lines).to_numpy())))
 
 
