@@ -43,6 +43,15 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Places of the values that are in the sorted array ``known``."""
+    marks = np.zeros(1 << 20, bool)
+    marks[(known >> np.uint64(44)).astype(np.int64)] = True
+    places = np.flatnonzero(marks[(values >> np.uint64(44)).astype(np.int64)])
+    at = np.searchsorted(known, values[places])
+    return places[known[np.minimum(at, len(known) - 1)] == values[places]]
+
+
 @dataclass
 class ItemIndex:
     """Fingerprints of items by blocks of bits, and their shingles by item size."""
@@ -61,9 +70,8 @@ class ItemIndex:
         self.prints = [fingerprint(s) for s in self.shingles]
         lengths = np.array([len(w) for w in self.words])
         self.by_words = {int(n): np.unique(np.concatenate([s for s, w in zip(self.shingles, lengths, strict=True) if w == n])) for n in np.unique(lengths)}
-        self.known = np.zeros(1 << 20, bool)
-        for s in self.shingles:
-            self.known[(s >> np.uint64(44)).astype(np.int64)] = True
+        self.known = {size: np.unique(np.concatenate([s for n, s in self.by_words.items() if min(self.size, n) == size]))
+                      for size in {min(self.size, n) for n in self.by_words}}
         self.tables = [dict() for _ in range(BLOCKS)]
         for i, p in enumerate(self.prints):
             for k, table in enumerate(self.tables):
@@ -85,12 +93,17 @@ class ItemIndex:
             self.cache[value] = sorted(i for i in found if (value ^ self.prints[i]).bit_count() <= self.radius)
         return self.cache[value]
 
+    def candidates(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Numbers of the texts that have any shingle of an item."""
+        found = [_among(shingle_hashes(words, size), known) for size, known in self.known.items()]
+        return np.unique(np.searchsorted(rows, np.concatenate(found), "right") - 1) if found and len(words) else rows[:0]
+
     def search(self, words: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """Best window for each item in a text: similarity, first word, words."""
         best: dict[int, tuple[float, int, int]] = {}
-        for size in sorted({min(self.size, n) for n in self.by_words}):
+        for size, known in self.known.items():
             grams = shingle_hashes(words, size) if len(words) >= size else words[:0]
-            places = np.flatnonzero(self.known[(grams >> np.uint64(44)).astype(np.int64)])
+            places = _among(grams, known)
             if not len(places):
                 continue
             for n, shingles in self.by_words.items():
@@ -117,8 +130,8 @@ def _search(index: ItemIndex):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words, rows = word_hashes(batch.column("text"))
-            out = [(d, index.ids[i], *hit) for d, a, b in zip(range(batch.num_rows), rows[:-1], rows[1:], strict=True)
-                   for i, hit in sorted(index.search(words[a:b]).items())]
+            out = [(d, index.ids[i], *hit) for d in index.candidates(words, rows)
+                   for i, hit in sorted(index.search(words[rows[d]:rows[d + 1]]).items())]
             row, item, score, begin, count = zip(*out, strict=True) if out else ((),) * 5
             yield pa.record_batch([batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item, pa.int64()), pa.array(score, pa.float64()),
                                    pa.array(begin, pa.int64()), pa.array(count, pa.int64())], ["doc_id", "item_id", "similarity", "first_word", "n_words"])
