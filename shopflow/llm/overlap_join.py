@@ -3,10 +3,8 @@
 Two documents link when their shingle sets' Jaccard similarity reaches a
 threshold; the result is the connected groups of linked documents.
 
-1. Similar sets differ in few shingles. Cut the space of shingle hashes into
-   more ranges than the number of shingles that may differ, and two similar sets
-   agree on all of at least one range. One key for each range of each document
-   therefore brings together every pair that can link (no pair is left to chance).
+1. Each set gets some keys, made of the minima of several hash functions over its
+   shingles. Similar sets share a key with near certainty, others rarely do.
 2. Documents that share keys form candidate clusters.
 3. Within a cluster, each search counts how often other documents occur in the
    inverted lists of a document's shingles: short lists are merged, the longest
@@ -33,7 +31,8 @@ from shopflow.llm.graph import components, written
 from shopflow.llm.words import mix, shingle_hashes, slices, word_hashes
 from shopflow.tables import read_table
 
-SIZE_STEP = 1.5
+MINIMA = 256
+KEYS = 40
 SHINGLES_PER_TASK = 4_000_000
 
 
@@ -44,38 +43,29 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(shingle_hashes(words[start:end], size))
 
 
-@lru_cache(maxsize=4096)
-def _ranges(level: int, percent: int) -> np.ndarray:
-    """Range bounds for sets of up to SIZE_STEP ** (level + 1) shingles."""
-    largest = math.floor(SIZE_STEP ** (level + 1))
-    differ = 2 * largest * (100 - percent) // (100 + percent)
-    count = differ + 2 if differ else 1
-    return np.array([(i << 64) // count for i in range(1, count)], np.uint64)
+@lru_cache(maxsize=16)
+def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash functions for minima, and which minima make up each key."""
+    rng = np.random.default_rng(percent)
+    per_key = max(1, int(math.log(0.32) / math.log(min(percent, 99) / 100)))
+    factors = rng.integers(0, 1 << 63, (2, MINIMA), np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors[0], factors[1], np.array([rng.choice(MINIMA, per_key, replace=False) for _ in range(KEYS)])
 
 
-def range_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share one whenever they are similar enough.
+def set_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two sets share one if they are similar enough.
 
-    A set has keys for its own size class, and for the next one when a similar
-    set can be that large. An empty range gives no key unless the set has two
-    or more of them; the number of ranges allows for one.
+    Equal sets share all keys. Two sets that just reach ``percent`` share none
+    with a probability of about one in a million; above it, of far less.
     """
-    n = len(shingles)
-    if not n:
+    if not len(shingles):
         return shingles
-    level = int(math.log(n + 0.5) / math.log(SIZE_STEP))
-    totals = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
-    keys = []
-    for at in (level, level + 1):
-        if at > level and 100 * n < percent * math.floor(SIZE_STEP ** at):
-            break
-        bounds = _ranges(at, percent)
-        cuts = np.concatenate(([0], np.searchsorted(shingles, bounds), [n]))
-        sums, full = np.diff(totals[cuts]), np.diff(cuts) > 0
-        part = np.arange(len(sums), dtype=np.uint64) + np.uint64(at << 32)
-        found = mix(mix(part + np.uint64(1)) + sums)
-        keys.append(found[full] if len(full) - full.sum() < 2 else found)
-    return np.concatenate(keys)
+    flip, factor, chosen = _bands(percent)
+    least = np.full(MINIMA, (1 << 64) - 1, np.uint64)
+    for at in range(0, len(shingles), 4096):
+        least = np.minimum(least, ((shingles[at:at + 4096, None] ^ flip) * factor).min(0))
+    places = np.arange(1, chosen.shape[1] + 1, dtype=np.uint64)
+    return mix(mix(least[chosen] + places).sum(1, dtype=np.uint64) + np.arange(KEYS, dtype=np.uint64))
 
 
 def search(query: int, lists: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -149,7 +139,7 @@ def _profiles(size: int, percent: int):
             counts, keys = [], []
             for doc, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), size), strict=True):
                 counts.append(len(shingles))
-                keys.append(range_keys(shingles, percent).view(np.int64) if doc is not None else np.zeros(0, np.int64))
+                keys.append(set_keys(shingles, percent).view(np.int64) if doc is not None else np.zeros(0, np.int64))
             ends = np.cumsum([0, *map(len, keys)])
             keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))
             yield pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64()), keys],
