@@ -48,4 +48,4 @@ def image_json(image: Column | str) -> Column:
 
 def is_decimal_text(text: Column) -> Column:
     """Whether text is a plain decimal number such as ``12``, ``-3.50``."""
-    return text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    return text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")

@@ -26,6 +26,12 @@ STARTUP_FIELDS = ("mid", "uid", "appid", "area", "os", "ch", "type", "vs")
 EVENT_FIELDS = ("mid", "uid", "appid", "area", "os", "type", "evid", "pgid", "npgid", "itemid")
 
 
+# The parser ignores what follows a complete value. Text that is one element of an
+# array and also one field of an object has nothing after it.
+_ONE_VALUE = """CASE WHEN try_parse_json(concat('{"v":', value, '}')) IS NOT NULL AND try_parse_json(concat('[', value, ']')) IS NOT NULL
+THEN try_parse_json(value) END"""
+
+
 def _type_of(path: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
 
@@ -40,9 +46,9 @@ def parse_log_records(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     ts_type = _type_of("$.ts")
     ts_text = _text_of("$.ts")
     mid_ok = (_type_of("$.mid") == "STRING") & (_text_of("$.mid") != "")
-    ts_ok = (ts_type == "BIGINT") | ((ts_type == "STRING") & ts_text.rlike("^[0-9]+$"))
+    ts_ok = (ts_type == "BIGINT") | ((ts_type == "STRING") & ts_text.rlike(r"^[0-9]+\z"))
     ts = F.when(ts_ok, F.expr("try_cast(try_variant_get(_v, '$.ts', 'string') AS BIGINT)"))
-    parsed = raw.withColumn("_v", F.expr("try_parse_json(value)"))
+    parsed = raw.withColumn("_v", F.expr(_ONE_VALUE))
     parsed = parsed.select(*raw.columns, *[_text_of(f"$.{f}").alias(f) for f in fields],
                            ts.alias("ts"), mid_ok.alias("_mid_ok"))
     valid = F.coalesce(F.col("_mid_ok") & F.col("ts").isNotNull(), F.lit(False))

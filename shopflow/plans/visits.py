@@ -20,22 +20,21 @@ def area_top_products(visits: DataFrame, cities: DataFrame, products: DataFrame,
     """The ``n`` most-clicked product names per area with city shares.
 
     A click is a visit row whose ``click_product_id`` is not -1; a row that
-    occurs several times in the log counts once. Clicks are joined to the
+    occurs several times in the log counts as often. Clicks are joined to the
     city and product dimensions (inner), counted per (area, product_name), and
     annotated with ``city_remark``, the two largest cities' shares of the
     clicks plus a remainder. ``rank`` is SQL ``rank()`` within the area by
     click count, so ties can return more than ``n`` rows.
 
     Plan: the click filter and the three needed columns reach the Parquet
-    scan; exact duplicate rows are removed with a map-side-combined distinct;
-    the city table is a fixed-size dimension and is broadcast; products are
-    left to the optimizer (broadcast below the size threshold, otherwise a
-    shuffle join that adaptive execution splits for hot products). City
+    scan; both dimensions are left to the optimizer (broadcast below the size
+    threshold, otherwise a shuffle join that adaptive execution splits for hot
+    products). City
     counts per group are pre-aggregated before they are combined.
     """
-    clicks = visits.where(F.col("click_product_id") != NOT_A_CLICK).dropDuplicates()
+    clicks = visits.where(F.col("click_product_id") != NOT_A_CLICK)
     joined = (clicks.select("click_product_id", "city_id")
-              .join(F.broadcast(cities.select("city_id", "city_name", "area")), "city_id")
+              .join(cities.select("city_id", "city_name", "area"), "city_id")
               .join(products.select(F.col("product_id").alias("click_product_id"), "product_name"),
                     "click_product_id"))
     grouped = share_remark(joined, ["area", "product_name"], "city_name",
@@ -54,7 +53,7 @@ def area_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # The report in portable SQL, used as a test oracle.
 AREA_TOP_PRODUCTS_SQL = """
 WITH clicks AS (
-  SELECT DISTINCT * FROM visit_actions WHERE click_product_id <> -1
+  SELECT * FROM visit_actions WHERE click_product_id <> -1
 ), joined AS (
   SELECT c.area, p.product_name, c.city_name
   FROM clicks v JOIN cities c ON v.city_id = c.city_id

@@ -63,6 +63,11 @@ def first_rows(batches: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(batches, keys, [*order, BATCH]).drop(BATCH)
 
 
+def summed_rows(batches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's total of ``value``, where every batch holds its own part of it."""
+    return batches.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
 def latest_documents(batches: DataFrame, id_col: str) -> DataFrame:
     """Documents written batch by batch: a document with an id replaces the
     earlier one with that id (the later batch wins); documents without an id
@@ -71,6 +76,14 @@ def latest_documents(batches: DataFrame, id_col: str) -> DataFrame:
     return with_id.unionByName(batches.where(F.col(id_col).isNull()).drop(BATCH))
 
 
+def compact_sums(spark: SparkSession, table: str, target: str, keys: Sequence[str], value: str) -> int:
+    """As :func:`compact`, for a table whose batches are summed: totals are added."""
+    batches = read_batches(spark, table)
+    last = batches.agg(F.max(BATCH)).first()[0]
+    write_batch(summed_rows(batches, keys, value), target, int(last))
+    return int(last)
+
+
 def compact(spark: SparkSession, table: str, target: str, keys: Sequence[str], order: Sequence[str] = (),
             first: bool = False) -> int:
     """Rewrite an upsert table as one batch holding only each key's winning

@@ -14,6 +14,7 @@ and read with ``spark.readStream.format("replayable_lines").option("path", folde
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -28,17 +29,26 @@ class LineSlice(InputPartition):
         self.high = high
 
 
-def _max_line_id(path: str) -> int:
-    """Largest line id in the folder, from Parquet footer statistics only."""
-    best = 0
+def _line_id_range(path: str) -> tuple[int, int]:
+    """Smallest and largest line id in the folder (0 and -1 if it has no lines).
+
+    Footer statistics give them; row groups without any are read.
+    """
+    low, high = [], []
     for fragment in ds.dataset(path, format="parquet").get_fragments():
-        meta = pq.ParquetFile(fragment.path, filesystem=fragment.filesystem).metadata
-        col = meta.schema.to_arrow_schema().get_field_index("line_id")
-        for rg in range(meta.num_row_groups):
-            stats = meta.row_group(rg).column(col).statistics
-            if stats is not None and stats.has_min_max:
-                best = max(best, int(stats.max))
-    return best
+        file = pq.ParquetFile(fragment.path, filesystem=fragment.filesystem)
+        col = file.metadata.schema.to_arrow_schema().get_field_index("line_id")
+        for rg in range(file.metadata.num_row_groups):
+            stats = file.metadata.row_group(rg).column(col).statistics
+            if stats is None or not stats.has_min_max:
+                ids = pc.min_max(file.read_row_group(rg, columns=["line_id"])["line_id"]).as_py()
+                found = (ids["min"], ids["max"])
+            else:
+                found = (stats.min, stats.max)
+            if found[0] is not None:
+                low.append(int(found[0]))
+                high.append(int(found[1]))
+    return (min(low), max(high)) if low else (0, -1)
 
 
 class LineStreamReader(DataSourceStreamReader):
@@ -47,10 +57,10 @@ class LineStreamReader(DataSourceStreamReader):
         self.partitions_per_batch = int(options.get("partitions", "4"))
 
     def initialOffset(self) -> dict:
-        return {"line_id": 0}
+        return {"line_id": _line_id_range(self.path)[0] - 1}
 
     def latestOffset(self) -> dict:
-        return {"line_id": _max_line_id(self.path)}
+        return {"line_id": _line_id_range(self.path)[1]}
 
     def partitions(self, start: dict, end: dict):
         low, high = int(start["line_id"]), int(end["line_id"])

@@ -1,9 +1,8 @@
 """Streaming jobs over the search-box line stream.
 
-Event time is the line's receive time. Windowed counts run in update mode
-with a watermark, so finished windows leave the state store; each
-micro-batch's updated totals go to an upsert table where the latest total
-of a (window, word) wins.
+Event time is the line's receive time. Windowed counts are made for each
+micro-batch on its own and summed over all batches when read, so they need no
+growing state and no watermark that would drop late lines.
 """
 
 from __future__ import annotations
@@ -15,13 +14,10 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.text import sliding_rows, windowed_word_counts, word_count, words, windows_from_panes
 from shopflow.session import run_dir
-from shopflow.sinks.upsert import latest_rows, read_batches, write_batch
+from shopflow.sinks.upsert import latest_rows, read_batches, summed_rows, write_batch
 from shopflow.streaming.runner import run_each_batch, run_to_files
 from shopflow.tables import read_table_stream
 
-# How far behind the newest receive time a line may arrive and still count.
-LATE_LINES = "10 minutes"
-
 
 def _upsert_into(path: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -29,15 +25,14 @@ def _upsert_into(path: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
-def stream_windowed_counts(lines: DataFrame, table: str, checkpoint: str, size: str,
-                           slide: str | None = None, watermark: str = LATE_LINES):
-    counts = windowed_word_counts(lines.withWatermark("recv_ts", watermark), size, slide)
-    return run_each_batch(counts, _upsert_into(table), checkpoint, output_mode="update")
+def stream_windowed_counts(lines: DataFrame, table: str, checkpoint: str, size: str, slide: str | None = None):
+    """Count each micro-batch's words by window and store the counts under its
+    batch id. However late a line arrives, it counts."""
+    return transform_batches(lines, lambda batch: windowed_word_counts(batch, size, slide), table, checkpoint)
 
 
 def read_windowed_counts(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(read_batches(spark, table), ["window_start", "word"]).select(
-        "window_start", "window_end", "word", F.col("count").cast("bigint"))
+    return summed_rows(read_batches(spark, table), ["window_start", "window_end", "word"], "count")
 
 
 def _windowed_job(spark: SparkSession, data_dir: str, name: str, size: str, slide: str | None) -> DataFrame:
@@ -59,14 +54,13 @@ def word_counts_sliding_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- incremental sliding totals from panes ---------------------------------
 
-def stream_pane_totals(lines: DataFrame, table: str, checkpoint: str, pane: str,
-                       watermark: str = LATE_LINES):
-    """Keep one running total per (pane, word) -- not a copy of every line --
-    and upsert the totals that changed in each micro-batch."""
-    panes = (words(lines.withWatermark("recv_ts", watermark), "recv_ts")
-             .groupBy(F.window("recv_ts", pane).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-             .select(F.col("w.start").alias("pane_start"), "word", "count"))
-    return run_each_batch(panes, _upsert_into(table), checkpoint, output_mode="update")
+def stream_pane_totals(lines: DataFrame, table: str, checkpoint: str, pane: str):
+    """Store each micro-batch's count for every (pane, word) -- not a copy of
+    every line -- under its batch id."""
+    def pane_counts(batch: DataFrame) -> DataFrame:
+        return (words(batch, "recv_ts").groupBy(F.window("recv_ts", pane).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+                .select(F.col("w.start").alias("pane_start"), "word", "count"))
+    return transform_batches(lines, pane_counts, table, checkpoint)
 
 
 def word_counts_sliding_incremental_job(spark: SparkSession, data_dir: str,
@@ -76,7 +70,7 @@ def word_counts_sliding_incremental_job(spark: SparkSession, data_dir: str,
     run = run_dir(spark, "word_counts_sliding_incremental")
     stream_pane_totals(read_table_stream(spark, data_dir, "search_lines"), f"{run}/table",
                        f"{run}/checkpoint", f"{slide_s} seconds")
-    panes = latest_rows(read_batches(spark, f"{run}/table"), ["pane_start", "word"])
+    panes = summed_rows(read_batches(spark, f"{run}/table"), ["pane_start", "word"], "count")
     return windows_from_panes(panes, size_s, slide_s)
 
 
