@@ -5,8 +5,8 @@ text's ids are those of its words in order:
 
 1. Texts are split into words, and packed: a pack holds some MB of texts, each as
    positions in the pack's list of distinct words.
-2. The packs' words are brought together by word; each distinct word is encoded
-   once, and its ids go back to the packs that have it.
+2. The packs' words are dealt out by hash; each task encodes each distinct word
+   once, and the ids go back to the packs in the order in which the words came.
 3. Each pack's texts are put together from the ids by position.
 
 Packs keep the shuffle small: a word travels once for each pack, not for each use.
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +24,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.graph import written
 from shopflow.llm.words import slices, string_hashes, text_bytes
 from shopflow.tables import read_table
 
 # How byte-level BPE vocabularies of this family split texts.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PACK_BYTES = 24 << 20
-WORDS_PER_TASK = 500_000
+PART_BYTES = 32 << 20
+MOST_PARTS = 1000
+WORDS_IN_MEMORY = 500_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -62,17 +62,33 @@ def _from_bytes(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with bytes of one rank together, which compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _shrink(*parts: bytes) -> bytes:
+    return _to_bytes(pa.record_batch([pa.array(parts, pa.large_binary())], ["part"]))
+
+
+def _parts(data: bytes) -> list[bytes]:
+    return _from_bytes(data)["part"].to_pylist()
+
+
 def _pack(special: regex.Pattern | None, pack_bytes: int):
     def packed(ids: list, codes: list[np.ndarray], words: dict[str, int]) -> pa.RecordBatch:
-        # Frequent words get low numbers, and bytes of one rank lie together: both compress well.
+        # Frequent words get low numbers, which compress well.
         used = np.concatenate(codes)
         order = np.argsort(-np.bincount(used, minlength=len(words)), kind="stable")
         rank = np.empty(len(words), np.uint32)
         rank[order] = np.arange(len(words))
-        planes = rank[used].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
         docs = pa.record_batch([pa.concat_arrays(ids), pa.array(map(len, codes), pa.int64())], ["doc_id", "n"])
-        return pa.record_batch([pa.array([_to_bytes(docs)], pa.binary()), pa.array([pa.compress(planes, "zstd", asbytes=True)], pa.binary()),
-                                pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(list(words), pa.string()).take(pa.array(order)))],
+        data, ends = text_bytes(pa.array(list(words), pa.string()).take(pa.array(order)))
+        return pa.record_batch([pa.array([x], pa.binary()) for x in (_to_bytes(docs), _shrink(_planes(rank[used])), _shrink(_planes(np.diff(ends)), data.tobytes()))],
                                ["docs", "codes", "words"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,74 +106,103 @@ def _pack(special: regex.Pattern | None, pack_bytes: int):
     return run
 
 
+def _strings(data: bytes) -> pa.Array:
+    lengths, text = _parts(data)
+    ends = np.concatenate(([0], np.cumsum(_from_planes(lengths), dtype=np.int64)))
+    return pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(text))
+
+
+def _dealt(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of a pack's words by part, and where each part begins."""
+    part = string_hashes(words) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+
+
 def _deal(parts: int):
-    """Deal each pack's words over ``parts`` by hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pack, words in zip(batch.column("pack").to_pylist(), batch.column("words"), strict=True):
-                part = string_hashes(words.values) % np.uint64(parts)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-                for k in np.flatnonzero(np.diff(cuts)):
-                    codes = pa.array(order[cuts[k]:cuts[k + 1]], pa.int32())
-                    rows = _to_bytes(pa.record_batch([codes, words.values.take(codes)], ["code", "word"]))
-                    yield pa.record_batch([pa.array([k], pa.int32()), pa.array([pack], pa.int64()), pa.array([rows], pa.binary())], ["part", "pack", "words"])
+            for pack, data in zip(batch.column("pack"), batch.column("words"), strict=True):
+                words = _strings(data.as_py())
+                order, cuts = _dealt(words, parts)
+                full = np.flatnonzero(np.diff(cuts))
+                rows = []
+                for k in full:
+                    text, ends = text_bytes(words.take(pa.array(order[cuts[k]:cuts[k + 1]])))
+                    rows.append(_shrink(_planes(np.diff(ends)), text.tobytes()))
+                yield pa.record_batch([pa.array(full, pa.int32()), pa.array([pack.as_py()] * len(full), pa.int64()), pa.array(rows, pa.binary())], ["part", "pack", "words"])
     return run
 
 
-def _encode(tokenizer: str):
-    """Encode each distinct word of one part once, for all packs."""
-    def run(table: pa.Table) -> pa.Table:
+def _encode(tokenizer: str, words_in_memory: int):
+    """Encode the words of one part; ids of words that came before are remembered."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(tokenizer)
         model.no_truncation()
         model.no_padding()
-        packs = [_from_bytes(rows) for rows in table["words"].to_pylist()]
-        words = pa.concat_arrays([chunk for pack in packs for chunk in pack["word"].chunks]).dictionary_encode()
-        ids = []
-        for at in range(0, len(words.dictionary), 20_000):
-            encoded = model.encode_batch(words.dictionary.slice(at, 20_000).to_pylist(), add_special_tokens=False)
-            ids += [array("I", e.ids).tobytes() for e in encoded]
-        ids, at, out = pa.array(ids, pa.binary()), 0, []
-        for pack in packs:
-            out.append(_to_bytes(pa.record_batch([pack["code"].combine_chunks(), ids.take(words.indices.slice(at, len(pack)))], ["code", "ids"])))
-            at += len(pack)
-        return pa.table({"pack": table["pack"], "ids": pa.array(out, pa.binary())})
+        known: dict[str, bytes] = {}
+        for batch in batches:
+            out = []
+            for data in batch.column("words"):
+                words = _strings(data.as_py()).to_pylist()
+                if len(known) > words_in_memory:
+                    known.clear()
+                new = [w for w in words if w not in known]
+                for at in range(0, len(new), 20_000):
+                    some = new[at:at + 20_000]
+                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, model.encode_batch(some, add_special_tokens=False), strict=True))
+                ids = [known[w] for w in words]
+                out.append(_shrink(_planes(np.array([len(x) // 4 for x in ids])), _planes(np.frombuffer(b"".join(ids), "<u4"))))
+            yield pa.record_batch([batch.column("pack"), batch.column("part"), pa.array(out, pa.binary())], ["pack", "part", "ids"])
     return run
 
 
-def _assemble(packs: pa.Table, words: pa.Table) -> pa.Table:
-    parts = [_from_bytes(rows) for rows in words["ids"].to_pylist()]
-    table = pa.concat_tables(parts).sort_by("code")["ids"].to_pylist() if parts else []
-    docs = _from_bytes(packs["docs"][0].as_py())
-    ends = np.cumsum([0, *docs["n"].to_pylist()])
-    planes = pa.decompress(packs["codes"][0].as_py(), int(4 * ends[-1]), "zstd")
-    codes = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
-    ids = pa.array((b"".join(map(table.__getitem__, codes[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:], strict=True)), pa.binary())
-    return pa.table({"doc_id": docs["doc_id"], "ids": ids})
+def _assemble(parts: int, pieces: list[bytes] | None):
+    """Put the texts of a pack together from its words' ids, and decode them if ``pieces`` are given."""
+    def run(packs: pa.Table, encoded: pa.Table) -> pa.Table:
+        order, _ = _dealt(_strings(packs["words"][0].as_py()), parts)
+        found = [tuple(map(_from_planes, _parts(x.as_py()))) for x in encoded.sort_by("part")["ids"]] or [(np.zeros(0, "<u4"),) * 2]
+        counts, flat = (np.concatenate(x) for x in zip(*found, strict=True))
+        begins, lengths = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        begins[order], lengths[order] = np.cumsum(counts, dtype=np.int64) - counts, counts
+        docs, codes = _from_bytes(packs["docs"][0].as_py()), _from_planes(_parts(packs["codes"][0].as_py())[0])
+        ends, ids, texts = np.cumsum([0, *docs["n"].to_pylist()]), [], []
+        for a, b in zip(ends[:-1], ends[1:], strict=True):
+            n = lengths[codes[a:b]]
+            places = np.repeat(begins[codes[a:b]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            ids.append(flat[places].tobytes())
+            if pieces:
+                texts.append(decoded(ids[-1], pieces))
+        columns = {"doc_id": docs["doc_id"], "ids": pa.array(ids, pa.binary())}
+        return pa.table(columns | ({"text": pa.array(texts, pa.string())} if pieces else {}))
+    return run
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                 pack_bytes: int = PACK_BYTES, words_per_task: int = WORDS_PER_TASK) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False,
+                 pack_bytes: int = PACK_BYTES, part_bytes: int = PART_BYTES, words_in_memory: int = WORDS_IN_MEMORY) -> DataFrame:
     """Token ids of every text, as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the content of a byte-level BPE file of the tokenizers
     library. Returns ``doc_id`` and ``ids`` (binary), one row for each row of
-    ``docs``; null and empty texts have no ids. An empty table gives an empty
-    result.
+    ``docs``; null and empty texts have no ids. ``with_decoded`` adds the ``text``
+    that the ids stand for, as :func:`decode_ids` does, without another pass over
+    them. An empty table gives an empty result.
     """
     added = added_tokens(tokenizer)
     special = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
     read = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    packs = written(read.mapInArrow(_pack(special, pack_bytes), "docs binary, codes binary, words array<string>")
-                    .select(F.monotonically_increasing_id().alias("pack"), "docs", "codes", "words"), "word_packs")
-    parts = -(-(packs.agg(F.sum(F.size("words"))).first()[0] or 1) // words_per_task)
-    words = (packs.select("pack", "words").mapInArrow(_deal(parts), "part int, pack long, words binary")
-             .groupBy("part").applyInArrow(_encode(tokenizer), "pack long, ids binary"))
-    return packs.select("pack", "docs", "codes").groupBy("pack").cogroup(words.groupBy("pack")).applyInArrow(
-        _assemble, f"doc_id {read.schema['doc_id'].dataType.simpleString()}, ids binary")
+    parts = min(MOST_PARTS, -(-(read.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // part_bytes))
+    # Both uses of the packs take all columns, so that Spark shuffles the packs once.
+    packs = (read.mapInArrow(_pack(special, pack_bytes), "docs binary, codes binary, words binary")
+             .select(F.monotonically_increasing_id().alias("pack"), "docs", "codes", "words").repartition("pack"))
+    ids = (packs.mapInArrow(_deal(parts), "part int, pack long, words binary").repartition("part")
+           .mapInArrow(_encode(tokenizer, words_in_memory), "pack long, part int, ids binary"))
+    schema = f"doc_id {read.schema['doc_id'].dataType.simpleString()}, ids binary" + ", text string" * with_decoded
+    return packs.groupBy("pack").cogroup(ids.groupBy("pack")).applyInArrow(
+        _assemble(parts, piece_table(tokenizer) if with_decoded else None), schema)
 
 
 def piece_table(tokenizer: str) -> list[bytes]:
@@ -175,6 +220,10 @@ def piece_table(tokenizer: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
+def decoded(ids: bytes, pieces: list[bytes]) -> str:
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "ids") -> DataFrame:
     """Add the ``text`` that the ids stand for (null ids: null).
 
@@ -185,16 +234,15 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "ids") -> Data
 
     @F.pandas_udf("string")
     def text(ids):
-        return ids.map(lambda x: None if x is None else b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())).decode("utf-8", "replace"))
+        return ids.map(lambda x: None if x is None else decoded(x, pieces))
 
     return encoded.withColumn("text", text(ids_col))
 
 
 def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Number and digest of every text's ids, and digest of the text decoded from them."""
-    tokenizer = read_tokenizer(tokenizer_path)
-    decoded = decode_ids(encode_texts(docs, tokenizer), tokenizer)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+    encoded = encode_texts(docs, read_tokenizer(tokenizer_path), with_decoded=True)
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
 
 
