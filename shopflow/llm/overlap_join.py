@@ -24,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.graph import components, written
@@ -177,7 +177,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     profiles = written(docs.mapInArrow(_profiles(size, percent), "doc_id long, n_shingles long, keys array<long>"),
                        "shingle_keys")
     keyed = profiles.select("doc_id", F.explode("keys").alias("key"))
-    clusters = components(keyed.select("doc_id", F.min("doc_id").over(Window.partitionBy("key")).alias("first")).where("first < doc_id"))
+    # Aggregated and joined, as a key that very many documents share can then be split over tasks.
+    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key", "first")
+    clusters = components(keyed.join(shared, "key").where("first < doc_id").select("doc_id", "first"))
 
     sized = clusters.join(profiles.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_shingles").alias("n")), "node")
     totals = sized.groupBy("root").agg(F.ceil(F.sum("n") / shingles_per_task).alias("tasks"))
