@@ -117,8 +117,12 @@ def train_languages(docs: DataFrame, max_docs: int = 20000, grams_per_language:
     ids = sample_rows(known.select("doc_id"), "doc_id", max_docs).distinct()
     counts = (known.join(F.broadcast(ids), "doc_id").select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    top = counts.select("lang", "gram", order.alias("k")).where(F.col("k") <= grams_per_language).select("lang", "gram").toArrow()
+    # The most frequent of each share of the n-grams first, so that no task ranks all of a language's.
+    top = counts.withColumn("share", F.pmod(F.xxhash64("gram"), F.lit(64)))
+    for keys in (("lang", "share"), ("lang",)):
+        order = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("n"), "gram"))
+        top = top.withColumn("k", order).where(F.col("k") <= grams_per_language)
+    top = top.select("lang", "gram").toArrow()
     langs, values = np.array(top["lang"].to_pylist(), object), top["gram"].to_numpy()
     return LanguageModel.build({lang: values[langs == lang].astype(np.uint32) for lang in set(langs)})
 
