@@ -15,10 +15,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.plans import changes, logs, products, profiles, searchbox, users, visits
+from shopflow.plans import changes, journeys, logs, products, profiles, sales, searchbox, users, visits
 from shopflow.session import build_session
 from shopflow.streaming import changes as change_streams
 from shopflow.streaming import logs as log_streams
+from shopflow.streaming import visits as visit_streams
 from shopflow.streaming import words
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -68,6 +69,16 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sliding_window_rows": words.sliding_window_rows_job,
     "running_word_totals": words.running_word_totals_job,
     "stream_batch_transform": words.stream_batch_transform_job,
+    "order_status_funnel": sales.order_status_funnel_job,
+    "order_reconciliation": sales.order_reconciliation_job,
+    "bought_together": sales.bought_together_job,
+    "user_history": sales.user_history_job,
+    "sku_sales_totals": change_streams.sku_sales_totals_job,
+    "page_flow": journeys.page_flow_job,
+    "category_funnel": journeys.category_funnel_job,
+    "device_retention": journeys.device_retention_job,
+    "alert_rate_by_area": journeys.alert_rate_by_area_job,
+    "hot_products_by_session": visit_streams.hot_products_by_session_job,
 }
 
 

@@ -124,7 +124,7 @@ def daily_active_devices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_active_devices(read_table(spark, data_dir, "startup_msgs"))
 
 
-_STARTUP_VALID_SQL = f"""
+STARTUPS_CTE_SQL = f"""
 r AS (SELECT DISTINCT ON (msg_offset) * FROM startup_msgs),
 p AS (SELECT r.msg_offset, {_fields_sql('r', STARTUP_FIELDS)}, {_TS_SQL} AS ts
       FROM r WHERE {_valid_sql('r')}),
@@ -132,7 +132,7 @@ s AS (SELECT *, strftime(to_timestamp(ts / 1000.0) AT TIME ZONE 'UTC', '%Y-%m-%d
              strftime(to_timestamp(ts / 1000.0) AT TIME ZONE 'UTC', '%H') AS log_hour FROM p)"""
 
 DAILY_ACTIVE_DEVICES_SQL = f"""
-WITH {_STARTUP_VALID_SQL}
+WITH {STARTUPS_CTE_SQL}
 SELECT log_date, mid, uid, appid, area, os, ch, type, vs, log_hour, ts, msg_offset
 FROM s QUALIFY row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, msg_offset) = 1
 """
@@ -151,7 +151,7 @@ def daily_active_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_ACTIVE_COUNTS_SQL = f"""
-WITH {_STARTUP_VALID_SQL},
+WITH {STARTUPS_CTE_SQL},
 f AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, msg_offset) = 1)
 SELECT log_date, NULL AS log_hour, count(*) AS devices FROM f GROUP BY log_date
 UNION ALL
@@ -379,7 +379,7 @@ def daily_new_devices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_NEW_DEVICES_SQL = f"""
-WITH {_STARTUP_VALID_SQL},
+WITH {STARTUPS_CTE_SQL},
 d AS (SELECT DISTINCT log_date, mid FROM s),
 f AS (SELECT mid, min(log_date) AS first_day FROM d GROUP BY mid)
 SELECT log_date, count(*) AS active, count(*) FILTER (WHERE log_date = first_day) AS new_devices,

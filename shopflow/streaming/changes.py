@@ -1,8 +1,8 @@
 """Streaming jobs over the database change feed.
 
-The feed is read as a stream; each micro-batch is routed to topic messages
-(one JSON message per changed row, keyed by the row id) and the consumers
-below read those messages. Keyed tables are upserts where the latest change
+The feed is read as a stream and published as topic messages (one JSON message
+per changed row, keyed by the row id); the consumers below read those messages
+as streams of their own. Keyed tables are upserts where the latest change
 sequence wins; the order/line pairing is a stream-stream join whose state is
 bounded by the join's time range and the watermarks.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.changes import image_columns, row_images
 from shopflow.operators.relational import latest_by_key
 from shopflow.plans.changes import LINE_FIELDS, ORDER_COLUMNS, ORDER_FIELDS, USER_FIELDS, finish_orders, route_changes
+from shopflow.plans.sales import number
 from shopflow.plans.users import SALE_AS_OF, interval_join, sale_details
 from shopflow.session import run_dir
 from shopflow.sinks.upsert import latest_rows, read_batches, write_batch
@@ -25,6 +26,7 @@ from shopflow.tables import read_table, read_table_stream
 
 # How long after a change's commit time a related change may still arrive.
 LATE_CHANGES = "10 minutes"
+MESSAGE_SCHEMA = "change_seq BIGINT, row_index INT, msg_key STRING, value STRING, topic STRING, batch_id BIGINT"
 
 
 def messages_to_rows(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -35,36 +37,61 @@ def messages_to_rows(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
                          *[F.try_element_at("_m", F.lit(f)).alias(f) for f in fields])
 
 
-def stream_keyed_topic(changes: DataFrame, topic: str, fields: Sequence[str], table: str, checkpoint: str,
-                       available_now: bool = True):
-    """Consume one routed topic into a table keyed by ``id`` where the
-    latest change sequence wins."""
+def publish_changes(changes: DataFrame, topics: str, checkpoint: str, available_now: bool = True):
+    """Publish the routed messages of a feed under ``topics``, a folder per topic.
+    A run with an old checkpoint publishes only what is new."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        msgs = route_changes(batch).where(F.col("topic") == topic)
-        rows = messages_to_rows(msgs, fields)
-        write_batch(latest_by_key(rows, ["id"], ["change_seq", "row_index"]), table, batch_id)
+        write_batch(route_changes(batch), topics, batch_id, partition_by=["topic"])
     return run_each_batch(changes, handle, checkpoint, available_now=available_now)
 
 
+def topic_stream(spark: SparkSession, topics: str, topic: str) -> DataFrame:
+    """Messages of one published topic, as a stream."""
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(topics).where(F.col("topic") == topic)
+
+
+def stream_keyed_topic(messages: DataFrame, fields: Sequence[str], table: str, checkpoint: str,
+                       available_now: bool = True):
+    """Consume one topic into a table keyed by ``id`` where the latest change
+    sequence wins, so a message that is delivered again changes nothing."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(latest_by_key(messages_to_rows(batch, fields), ["id"], ["change_seq", "row_index"]), table, batch_id)
+    return run_each_batch(messages, handle, checkpoint, available_now=available_now)
+
+
 def read_keyed(spark: SparkSession, table: str) -> DataFrame:
     return latest_rows(read_batches(spark, table), ["id"], ["change_seq", "row_index"])
 
 
-def order_facts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = run_dir(spark, "order_facts")
-    stream_keyed_topic(read_table_stream(spark, data_dir, "row_changes"), "order_info", ORDER_FIELDS,
-                       f"{run}/table", f"{run}/checkpoint")
-    return finish_orders(read_keyed(spark, f"{run}/table")).select(*ORDER_COLUMNS)
+def consume_topic(spark: SparkSession, data_dir: str, run: str, topic: str, fields: Sequence[str]) -> DataFrame:
+    """Publish the change feed, consume one of its topics and return the keyed table."""
+    publish_changes(read_table_stream(spark, data_dir, "row_changes"), f"{run}/topics", f"{run}/topics_checkpoint")
+    stream_keyed_topic(topic_stream(spark, f"{run}/topics", topic), fields, f"{run}/{topic}", f"{run}/{topic}_checkpoint")
+    return read_keyed(spark, f"{run}/{topic}")
 
 
-def build_user_dimension(spark: SparkSession, changes: DataFrame, run: str) -> DataFrame:
-    stream_keyed_topic(changes, "user_info", USER_FIELDS, f"{run}/users", f"{run}/users_checkpoint")
-    return read_keyed(spark, f"{run}/users").select(*USER_FIELDS)
+def order_facts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = consume_topic(spark, data_dir, run_dir(spark, "order_facts"), "order_info", ORDER_FIELDS)
+    return finish_orders(rows).select(*ORDER_COLUMNS)
 
 
 def user_dimension_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = run_dir(spark, "user_dimension")
-    return build_user_dimension(spark, read_table_stream(spark, data_dir, "row_changes"), run)
+    return consume_topic(spark, data_dir, run_dir(spark, "user_dimension"), "user_info", USER_FIELDS).select(*USER_FIELDS)
+
+
+def sku_totals(lines: DataFrame) -> DataFrame:
+    """Lines, units and exact revenue per product. A line without a readable
+    price or number of units counts as a line only."""
+    units = F.when(F.col("sku_num").rlike(r"^[0-9]+\z"), F.col("sku_num").try_cast("decimal(15,0)"))
+    price = number("order_price")
+    return lines.groupBy("sku_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.when(price.isNotNull(), units)).cast("bigint").alias("units"),
+        F.sum(units * price).cast("decimal(18,2)").alias("revenue"))
+
+
+def sku_sales_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per product, kept from the stream of order-line messages."""
+    return sku_totals(consume_topic(spark, data_dir, run_dir(spark, "sku_sales_totals"), "order_detail", LINE_FIELDS))
 
 
 # -- order / line pairing -------------------------------------------------------
@@ -118,12 +145,11 @@ def sale_details_stream_job(spark: SparkSession, data_dir: str, as_of: str = SAL
     table, and upserted by ``order_detail_id`` into one folder per ``dt``.
     The resolved table is also registered as the temporary view ``view``."""
     run = run_dir(spark, "sale_details")
-    dimension_table = f"{run}/users"
-    build_user_dimension(spark, read_table_stream(spark, data_dir, "row_changes"), run)
+    consume_topic(spark, data_dir, run, "user_info", USER_FIELDS)
     accounts = read_table(spark, data_dir, "user_accounts")
 
     def enrich(batch: DataFrame) -> DataFrame:
-        dimension = read_keyed(batch.sparkSession, dimension_table).select(*USER_FIELDS)
+        dimension = read_keyed(batch.sparkSession, f"{run}/user_info").select(*USER_FIELDS)
         return sale_details(batch, dimension, accounts, as_of, keep=PAIR_ORDER)
 
     stream_pairs(spark, data_dir, f"{run}/table", f"{run}/checkpoint", enrich, partition_by=["dt"])

@@ -121,3 +121,17 @@ def running_word_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "running_word_totals")
     stream_running_totals(read_table_stream(spark, data_dir, "search_lines"), f"{run}/table", f"{run}/checkpoint")
     return read_running_totals(spark, f"{run}/table")
+
+
+# -- whole phrases -------------------------------------------------------------
+
+def stream_phrases(lines: DataFrame, table: str, checkpoint: str):
+    """Count each micro-batch's search phrases (column ``value``), whatever their
+    case and spacing. A later run with the same checkpoint counts only new files."""
+    phrase = F.trim(F.regexp_replace(F.lower("value"), r"(?U)\s+", " "))
+    return transform_batches(lines, lambda batch: batch.groupBy(phrase.alias("phrase")).agg(F.count(F.lit(1)).alias("searches"))
+                             .where("phrase != ''"), table, checkpoint)
+
+
+def popular_phrases(spark: SparkSession, table: str) -> DataFrame:
+    return summed_rows(read_batches(spark, table), ["phrase"], "searches")

@@ -7,9 +7,10 @@ import os
 import pytest
 from oracle import assert_same, duck
 
-from shopflow.plans import changes, logs, products, profiles, searchbox, users, visits
+from shopflow.plans import changes, journeys, logs, products, profiles, sales, searchbox, users, visits
 from shopflow.streaming import changes as change_streams
 from shopflow.streaming import logs as log_streams
+from shopflow.streaming import visits as visit_streams
 from shopflow.streaming import words
 
 CASES = [
@@ -61,6 +62,16 @@ CASES = [
     (change_streams.user_dimension_stream_job, users.USER_DIMENSION_SQL),
     (change_streams.order_line_interval_join_stream_job, users.ORDER_LINE_INTERVAL_JOIN_SQL),
     (change_streams.sale_details_stream_job, users.SALE_DETAILS_SQL),
+    (change_streams.sku_sales_totals_job, sales.SKU_SALES_TOTALS_SQL),
+    (sales.order_status_funnel_job, sales.ORDER_STATUS_FUNNEL_SQL),
+    (sales.order_reconciliation_job, sales.ORDER_RECONCILIATION_SQL),
+    (sales.bought_together_job, sales.BOUGHT_TOGETHER_SQL),
+    (sales.user_history_job, sales.USER_HISTORY_SQL),
+    (journeys.page_flow_job, journeys.PAGE_FLOW_SQL),
+    (journeys.category_funnel_job, journeys.CATEGORY_FUNNEL_SQL),
+    (journeys.device_retention_job, journeys.DEVICE_RETENTION_SQL),
+    (journeys.alert_rate_by_area_job, journeys.ALERT_RATE_BY_AREA_SQL),
+    (visit_streams.hot_products_by_session_job, journeys.HOT_PRODUCTS_BY_SESSION_SQL),
 ]
 
 

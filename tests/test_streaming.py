@@ -188,8 +188,10 @@ def test_change_streams_in_three_arrivals_equal_batch(spark, data_root, folder):
         finish_orders,
         latest_rows,
         paired_lines,
+        publish_changes,
         read_keyed,
         stream_keyed_topic,
+        topic_stream,
     )
     from shopflow.streaming.runner import run_each_batch
     feed = spark.read.parquet(os.path.join(data_root, "sf0.01", "row_changes.parquet"))
@@ -203,11 +205,12 @@ def test_change_streams_in_three_arrivals_equal_batch(spark, data_root, folder):
     def stream():
         return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(src)
 
-    stream_keyed_topic(stream(), "order_info", ORDER_FIELDS, f"{folder}/o", f"{folder}/oc")
+    publish_changes(stream(), f"{folder}/topics", f"{folder}/tc")
+    stream_keyed_topic(topic_stream(spark, f"{folder}/topics", "order_info"), ORDER_FIELDS, f"{folder}/o", f"{folder}/oc")
     got_orders = sorted(map(str, finish_orders(read_keyed(spark, f"{folder}/o")).select(*ORDER_COLUMNS).collect()))
     assert got_orders == sorted(map(str, order_facts(feed).collect()))
 
-    stream_keyed_topic(stream(), "user_info", USER_FIELDS, f"{folder}/u", f"{folder}/uc")
+    stream_keyed_topic(topic_stream(spark, f"{folder}/topics", "user_info"), USER_FIELDS, f"{folder}/u", f"{folder}/uc")
     got_users = sorted(map(str, read_keyed(spark, f"{folder}/u").select(*USER_FIELDS).collect()))
     assert got_users == sorted(map(str, user_dimension(feed).collect()))
 
