@@ -13,7 +13,9 @@ threshold; the result is the connected groups of linked documents.
 
 Searches stop as soon as every document outside a cluster's largest group has
 been a query: no link can then be missing between groups. A cluster of thousands
-of near copies so needs few searches, and no list of pairs ever exists.
+of near copies so needs few searches, and no list of pairs ever exists. Between
+the parts of a cluster that is too large for one task, every document outside its
+largest group is a query in each part.
 """
 
 from __future__ import annotations
@@ -93,9 +95,11 @@ def search(query: int, lists: list[np.ndarray], sizes: np.ndarray, percent: int)
 def group_sets(sets: list[np.ndarray], percent: int, queries: np.ndarray | None = None) -> np.ndarray:
     """Number of the first set in each set's group of linked sets.
 
-    With ``queries`` (a mask), only links of those sets are looked for.
+    With ``queries`` (a mask), only links of those sets are looked for. Each of them
+    is then searched, as its links to sets that aren't would be found no other way.
     """
     parent = np.arange(len(sets))
+    all_searched = queries is None or queries.all()
 
     def top(x: int) -> int:
         while parent[x] != x:
@@ -118,7 +122,7 @@ def group_sets(sets: list[np.ndarray], percent: int, queries: np.ndarray | None
         while todo:
             waiting = []
             for i in todo:
-                if top(kept[i]) == largest:
+                if all_searched and top(kept[i]) == largest:
                     waiting.append(i)
                     continue
                 lists = [entries[cuts[p]:cuts[p + 1]] for p in place[begins[i]:begins[i + 1]]]

@@ -69,6 +69,21 @@ def test_similar_groups(spark, odd, limit):
     assert Counter(map(tuple, got.collect())) == brute_groups(rows, 3, 80)
 
 
+def test_every_query_is_searched():
+    # The last two are linked queries; only the last is similar to the first, which isn't searched.
+    sets = [np.arange(k, k + 100, dtype=np.uint64) for k in (16, 0, 8)]
+    assert overlap_join.group_sets(sets, 80, np.array([False, True, True])).tolist() == [0, 0, 0]
+
+
+def test_split_cluster_keeps_links_between_parts(spark):
+    # Two families of versions, joined only by documents 8 and 15, which are dealt to different tasks.
+    begins = [0] * 8 + [8] + [24] * 6 + [16]
+    rows = [(i, " ".join(f"w{k}" for k in range(begin, begin + 100)) + f" v{i}") for i, begin in enumerate(begins)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = overlap_join.similar_groups(docs, size=3, percent=80, shingles_per_task=800)
+    assert Counter(map(tuple, got.collect())) == brute_groups(rows, 3, 80)
+
+
 def test_search_equals_counting():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.choice(60, rng.integers(1, 50))).astype(np.uint64) for _ in range(80)]
