@@ -33,8 +33,8 @@ from shopflow.llm.graph import components, written
 from shopflow.llm.words import mix, shingle_hashes, slices, word_hashes
 from shopflow.tables import read_table
 
-MINIMA = 256
 KEYS = 40
+MINIMA_PER_KEY = 10
 SHINGLES_PER_TASK = 4_000_000
 
 
@@ -47,25 +47,28 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 @lru_cache(maxsize=16)
 def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash functions for minima, and which minima make up each key."""
+    """Hash functions for minima, and which minima make up each key.
+
+    No two keys use the same minimum, so that they miss independently.
+    """
     rng = np.random.default_rng(percent)
-    per_key = max(1, int(math.log(0.32) / math.log(min(percent, 99) / 100)))
-    factors = rng.integers(0, 1 << 63, (2, MINIMA), np.uint64) * np.uint64(2) + np.uint64(1)
-    return factors[0], factors[1], np.array([rng.choice(MINIMA, per_key, replace=False) for _ in range(KEYS)])
+    per_key = min(MINIMA_PER_KEY, max(1, int(math.log(0.32) / math.log(min(percent, 99) / 100))))
+    factors = rng.integers(0, 1 << 63, (2, KEYS * per_key), np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors[0], factors[1], np.arange(KEYS * per_key).reshape(KEYS, per_key)
 
 
 def set_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share one if they are similar enough.
 
-    Equal sets share all keys. Two sets that just reach ``percent`` share none
-    with a probability of about one in a million; above it, of far less.
+    Equal sets share all keys. Two sets that just reach ``percent`` (32 or more)
+    share none with a probability of at most two in ten million; above it, of far less.
     """
     if not len(shingles):
         return shingles
     flip, factor, chosen = _bands(percent)
-    least = np.full(MINIMA, (1 << 64) - 1, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        least = np.minimum(least, ((shingles[at:at + 4096, None] ^ flip) * factor).min(0))
+    least = np.full(len(flip), (1 << 64) - 1, np.uint64)
+    for at in range(0, len(shingles), 256):
+        least = np.minimum(least, ((shingles[at:at + 256, None] ^ flip) * factor).min(0))
     places = np.arange(1, chosen.shape[1] + 1, dtype=np.uint64)
     return mix(mix(least[chosen] + places).sum(1, dtype=np.uint64) + np.arange(KEYS, dtype=np.uint64))
 

@@ -69,6 +69,14 @@ def test_similar_groups(spark, odd, limit):
     assert Counter(map(tuple, got.collect())) == brute_groups(rows, 3, 80)
 
 
+@pytest.mark.parametrize("percent", [32, 80, 90, 99])
+def test_similar_sets_share_a_key(percent):
+    # The product is the chance of sharing no key only if no minimum is used twice.
+    _, _, chosen = overlap_join._bands(percent)
+    assert len(np.unique(chosen)) == chosen.size
+    assert (1 - (percent / 100) ** chosen.shape[1]) ** len(chosen) < 1e-6
+
+
 def test_every_query_is_searched():
     # The last two are linked queries; only the last is similar to the first, which isn't searched.
     sets = [np.arange(k, k + 100, dtype=np.uint64) for k in (16, 0, 8)]
