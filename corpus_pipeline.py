@@ -32,9 +32,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies; documents without an id stay."""
-    copies = similar_groups(docs, size=5, percent=80).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id.
+
+    Rows are compared by a number of their own, so that rows with the same id or
+    without one are told apart. One without an id stays only if no row of its group
+    has any.
+    """
+    numbered = written(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "numbered")
+    groups = similar_groups(numbered.select("number", "doc.text"), id_col="number", size=5, percent=80)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "number")
+    first = (groups.select(F.col("doc_id").alias("number"), "component_id").join(numbered.select("number", order.alias("order")), "number")
+             .groupBy("component_id").agg(F.min("order").alias("first")))
+    return numbered.join(first.select("first.number"), "number", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

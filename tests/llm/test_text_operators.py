@@ -208,6 +208,17 @@ def test_empty_tables(spark, empty):
         assert result.count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Copies that share an id, copies without one, and rows that have no copy.
+    import corpus_pipeline
+    other, third = (" ".join(f"{w}{i}" for i in range(60)) for w in ("other", "third"))
+    rows = [(2, BASE, "x"), (1, BASE, "x"), (1, BASE, "x"), (None, BASE, "x"), (None, other, "y"), (None, other, "y"), (1, third, "z"), (None, None, "n")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert got.columns == docs.columns
+    assert Counter(map(tuple, got.collect())) == Counter([(1, BASE, "x"), (None, other, "y"), (1, third, "z"), (None, None, "n")])
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     import corpus_pipeline
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
