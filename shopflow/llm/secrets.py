@@ -76,20 +76,23 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "repository", "owner", "spans", "candidates"])
 
 
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
+def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str | None = None,
                  owner_col: str = "source", max_owners: int = 2, max_repositories: int = 20) -> DataFrame:
     """Spans of secrets in every text, with the ownership of each value.
 
     Each value's distinct repositories and owners are counted over all of
     ``docs``. A value of at most ``max_owners`` owners and ``max_repositories``
     repositories that looks random is live; a value beyond that is an example.
+    Without a column of repositories the number of owners decides alone, as an owner
+    may copy one document many times.
 
     Returns ``doc_id``, ``spans`` (certain spans) and ``findings`` (every value:
     ``start``, ``rank`` in KINDS, ``end``, ``owners``, ``repositories`` and
     ``live``), one row for each row of ``docs``. Offsets count code points. Null
     texts have no spans; null owners or repositories are not counted.
     """
-    read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(repository_col).cast("string").alias("repository"),
+    repository = F.lit(None) if repository_col is None else F.col(repository_col)
+    read = docs.select(F.col(id_col).cast("long").alias("doc_id"), repository.cast("string").alias("repository"),
                        F.col(owner_col).cast("string").alias("owner"), F.col(text_col).alias("text"))
     found = written(read.mapInArrow(_scan, _FOUND).withColumn("row", F.monotonically_increasing_id()), "secrets")
     values = found.select("row", "repository", "owner", F.explode("candidates").alias("c")).select("row", "repository", "owner", "c.*")

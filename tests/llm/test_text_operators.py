@@ -148,6 +148,15 @@ def test_secret_spans(spark):
     assert got[3].spans == got[3].findings == []
 
 
+def test_copies_of_one_owner_stay_live(spark):
+    # An invented credential in many copies of one owner's document.
+    rows = [(i, "see Zk3q8Rt5Vw2Xy7Ab1Cd4Ef6", "a") for i in range(25)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert [f.live for r in secrets.scan_secrets(docs).collect() for f in r.findings] == [True] * 25
+    named = secrets.scan_secrets(docs, repository_col="doc_id").collect()
+    assert [f.live for r in named for f in r.findings] == [False] * 25
+
+
 def test_benchmark_items_are_found(spark):
     items = spark.createDataFrame([(1, " ".join(BASE.split()[10:40])), (2, "tiny item"), (3, None), (4, "")], "item_id long, text string")
     edited = BASE.replace("word39", "other")
