@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.samples import fold, outside_fold, sample_rows
+from shopflow.llm.samples import fold, outside_fold, sample_each
 from shopflow.llm.words import mix, slices, text_bytes
 from shopflow.tables import read_table
 
@@ -109,13 +109,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_languages(docs: DataFrame, max_docs: int = 20000, grams_per_language: int = 4000) -> LanguageModel:
-    """Learn each language's most frequent n-grams from at most ``max_docs`` texts.
+    """Learn each language's most frequent n-grams from about ``max_docs`` of its texts.
+
+    A language with fewer texts is learnt from all of them, however rare it is.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; rows with a null are left out.
     """
     known = docs.where("doc_id is not null and lang is not null and text is not null")
-    ids = sample_rows(known.select("doc_id"), "doc_id", max_docs).distinct()
-    counts = (known.join(F.broadcast(ids), "doc_id").select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
+    counts = (sample_each(known, "lang", ["doc_id", "text"], max_docs).select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     # The most frequent of each share of the n-grams first, so that no task ranks all of a language's.
     top = counts.withColumn("share", F.pmod(F.xxhash64("gram"), F.lit(64)))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, chat_format, decontamination, language_id, line_dedup, overlap_join, quality_model, quality_rules, secrets, toxicity, words
+from shopflow.llm import bpe, chat_format, decontamination, language_id, line_dedup, overlap_join, quality_model, quality_rules, samples, secrets, toxicity, words
 
 BASE = " ".join(f"word{i}" for i in range(60))
 # Null and empty texts, repeated rows, ties, a missing id, and columns named like those of results.
@@ -199,6 +199,13 @@ def test_models_on_held_out_rows(spark, sf001):
     assert np.mean([r.lang_pred == r.lang for r in langs]) > 0.97
 
 
+def test_rare_language_is_learnt(spark):
+    rows = [(i, f"common words {i}", "en") for i in range(400)] + [(1000, "seltene Sprache", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.train_languages(docs, max_docs=20).languages == ["de", "en"]
+    assert 5 < samples.sample_each(docs, "lang", ["doc_id"], 20).where("lang = 'en'").count() < 40
+
+
 def test_models_take_odd_texts():
     texts = pa.array([r[1] for r in ODD] + ["!!! 123", "a"])
     model = language_id.LanguageModel.build({"en": np.unique(language_id.grams(pa.array([BASE]))[0][:-3])})
