@@ -133,14 +133,14 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds a few MB of text, or one row."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds at most ``size`` bytes of text, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, rows = text_bytes(batch.column(text))
         at = 0
         while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(rows, rows[at] + SLICE_BYTES, "right")) - 1)
+            end = max(at + 1, int(np.searchsorted(rows, rows[at] + size, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
