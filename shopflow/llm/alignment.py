@@ -65,6 +65,8 @@ class Aligner:
         names = [self.second.id_to_piece(i).replace("▁", " ") for i in range(self.second.vocab_size())]
         self.bytes = [piece_table(byte_level), [bytes([int(x[3:5], 16)]) if self.second.is_byte(i) else x.encode() for i, x in enumerate(names)]]
         self.lengths = [np.array(list(map(len, table))) for table in self.bytes]
+        # Ids as text, with the mark that follows them inside a group's side and at its end.
+        self.marked = [f"{i}{mark}" for table, marks in zip(self.bytes, (",|", ",;"), strict=True) for mark in marks for i in range(len(table))]
         self.word_break = re.compile(r"(?<=\S)(?= \s*\S)" if not any(re.search("[^ ] ", x) for x in names) else r"(?!)")
         self.most_words = most_words
         self.forget()
@@ -75,48 +77,49 @@ class Aligner:
         self.counts, self.pairs = np.zeros((0, 4), np.int64), np.zeros(0, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        """Align new words; each begins with a space."""
-        tokens = (self.first.encode_batch(words, add_special_tokens=False),
-                  [x.pieces for x in self.second.encode([word[1:] for word in words], num_threads=1, return_type="proto")])
-        found = []
-        for word, first, second in zip(words, *tokens, strict=True):
-            data, ids = word.encode(), (first.ids, [p.id for p in second])
-            if all(b"".join(map(table.__getitem__, x)) == data for table, x in zip(self.bytes, ids, strict=True)):
-                found.append((len(self.known), data, ids, [end for _, end in first.offsets], [p.end + 1 for p in second]))
-            self.known[word] = len(self.known)
-        self.groups += [""] * len(words)
-        counts = np.zeros((len(words), 4), np.int64)
-        if found:
-            numbers, data, ids, *spans = zip(*found, strict=True)
-            # From here on all words lie in a row, as one text.
-            begins = np.cumsum([0, *map(len, data)])
-            characters = np.append(np.flatnonzero(np.frombuffer(b"".join(data), np.uint8) & 0xC0 != 0x80), begins[-1])
-            sides, ends = [np.array(list(chain.from_iterable(x))) for x in zip(*ids, strict=True)], []
-            for side, places in enumerate(spans):
-                base = np.repeat(begins[:-1] if side else np.searchsorted(characters, begins[:-1]), list(map(len, places)))
-                places = np.array(list(chain.from_iterable(places))) + base
-                ends.append(token_ends(places if side else characters[places], self.lengths[side][sides[side]]))
-            # Cuts of either tokenizer part the bytes into the overlaps of linked tokens.
-            cuts, common = np.union1d(*ends), np.intersect1d(*ends, assume_unique=True)
-            (a, b), (at_a, at_b) = sides, (np.searchsorted(x, cuts) for x in ends)
-            self.pairs = np.concatenate([self.pairs, (a[at_a] << 32) + b[at_b]])
-            stops = [np.searchsorted(x, begins, "right") for x in (*ends, common, cuts)]
-            counts[np.array(numbers) - len(self.counts)] = np.stack([np.diff(x) for x in stops], 1)
-            # Ids in the order of the groups, each with the mark that follows it.
-            order = np.argsort(np.concatenate([2 * np.searchsorted(common, x) + side for side, x in enumerate(ends)]), kind="stable")
-            last = np.concatenate([np.isin(x, common, assume_unique=True) for x in ends])
-            marks = np.array([",", "|", ";"])[np.where(last, np.repeat([1, 2], list(map(len, ends))), 0)]
-            marked = list(map(str.__add__, map(str, np.concatenate(sides)[order].tolist()), marks[order].tolist()))
-            bounds = (stops[0] + stops[1]).tolist()
-            for number, low, high in zip(numbers, bounds, bounds[1:], strict=False):
-                self.groups[number] = "".join(marked[low:high])[:-1]
-        self.counts = np.concatenate([self.counts, counts])
+        """Align new words, all in a row as one text; each begins with a space."""
+        text = "".join(words)
+        data = text.encode()
+        first, second = self.first.encode(text, add_special_tokens=False), self.second.encode(text[1:], return_type="proto").pieces
+        ids = [first.ids, [p.id for p in second]]
+        if any(b"".join(map(table.__getitem__, x)) != data for table, x in zip(self.bytes, ids, strict=True)):
+            # A tokenizer changes some word: halve the words until it is alone.
+            for part in (words[:len(words) // 2], words[len(words) // 2:]) if len(words) > 1 else ():
+                self.learn(part)
+            if len(words) == 1:
+                self.remember(words, np.zeros((1, 4), np.int64), [""], np.zeros(0, np.int64))
+            return
+        characters = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
+        spans = [characters[[end for _, end in first.offsets]], np.array([p.end for p in second]) + 1]
+        a, b = (np.array(x, np.int64) for x in ids)
+        ends = [token_ends(x, lengths[i]) for x, lengths, i in zip(spans, self.lengths, (a, b), strict=True)]
+        # Cuts of either tokenizer part the bytes into the overlaps of linked tokens.
+        cuts, common = np.union1d(*ends), np.intersect1d(*ends, assume_unique=True)
+        at_a, at_b = (np.searchsorted(x, cuts) for x in ends)
+        begins = characters[np.cumsum([0, *map(len, words)])]
+        stops = [np.searchsorted(x, begins, "right") for x in (*ends, common, cuts)]
+        # Ids in the order of the groups, each with the mark that follows it.
+        order = np.argsort(np.concatenate([2 * np.searchsorted(common, x) + side for side, x in enumerate(ends)]), kind="stable")
+        codes = [i + np.isin(x, common, assume_unique=True) * len(lengths) for i, x, lengths in zip((a, b), ends, self.lengths, strict=True)]
+        codes = np.concatenate([codes[0], codes[1] + 2 * len(self.lengths[0])])[order].tolist()
+        marked, bounds = list(map(self.marked.__getitem__, codes)), (stops[0] + stops[1]).tolist()
+        self.remember(words, np.stack([np.diff(x) for x in stops], 1), ["".join(marked[x:y])[:-1] for x, y in zip(bounds, bounds[1:], strict=False)],
+                      a[at_a] * len(self.lengths[1]) + b[at_b])
+
+    def remember(self, words: list[str], counts: np.ndarray, groups: list[str], pairs: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.groups += groups
+        self.counts, self.pairs = np.concatenate([self.counts, counts]), np.concatenate([self.pairs, pairs])
 
     def align(self, texts: pa.Array) -> dict[str, pa.Array]:
         if len(self.known) > self.most_words:
             self.forget()
         words = [self.word_break.split(" " + text) if text else [] for text in texts.to_pylist()]
         new = [word for word in dict.fromkeys(chain.from_iterable(words)) if word not in self.known]
+        # White space behind a word would join that of the next one.
+        for word in [word for word in new if word[-1].isspace()]:
+            self.learn([word])
+        new = [word for word in new if not word[-1].isspace()]
         for begin in range(0, len(new), 20_000):
             self.learn(new[begin:begin + 20_000])
         ends = np.cumsum([0, *map(len, words)])
@@ -133,14 +136,14 @@ class Aligner:
         n_links = self.counts[:, 3]
         begins, links = np.cumsum(n_links) - n_links, n_links[at]
         pairs = self.pairs[np.repeat(begins[at] - np.cumsum(links) + links, links) + np.arange(links.sum())]
-        # Pairs are numbered, so that one number can stand for a document and its pair.
-        distinct, number = np.unique(pairs, return_inverse=True)
-        keys = np.sort(np.repeat(doc, links) * len(distinct) + number)
+        # One number stands for a document and a pair of ids.
+        width = len(self.lengths[1])
+        keys = np.sort(np.repeat(doc, links) * (len(self.lengths[0]) * width) + pairs)
         new = np.flatnonzero(np.diff(keys, prepend=-1))
-        doc, number = np.divmod(keys[new], max(1, len(distinct)))
+        doc, pairs = np.divmod(keys[new], len(self.lengths[0]) * width)
         offsets = pa.array(np.searchsorted(doc, np.arange(len(words) + 1)), pa.int32())
         return {name: pa.array(totals[:, i]) for i, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))} | {
-            "groups": pa.array(groups, pa.string()), "pairs": pa.ListArray.from_arrays(offsets, pa.array(distinct[number])),
+            "groups": pa.array(groups, pa.string()), "pairs": pa.ListArray.from_arrays(offsets, pa.array((pairs // width << 32) + pairs % width)),
             "times": pa.ListArray.from_arrays(offsets, pa.array(np.diff(new, append=len(keys)), pa.int32()))}
 
 
