@@ -4,8 +4,11 @@
     python -m shopflow run area_top_products /data/shop --output /out/top_products
     spark-submit --py-files shopflow.zip shopflow/__main__.py run coupon_alerts /data/shop --output /out/alerts
 
+    python -m shopflow run order_facts /data/shop --state /state --output /out/orders
+
 A run writes the job's result as Parquet to ``--output`` (overwriting it) or,
-without ``--output``, prints the first rows.
+without ``--output``, prints the first rows. With ``--state`` a streaming job keeps its
+tables and checkpoints in that folder, and the next run takes only what is new.
 """
 
 from __future__ import annotations
@@ -91,15 +94,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     run.add_argument("data_dir", help="folder holding the <table>.parquet inputs")
     run.add_argument("--output", help="write the result here as Parquet (overwritten)")
     run.add_argument("--show", type=int, default=20, help="rows to print when there is no --output")
+    run.add_argument("--state", help="lasting folder in which streaming jobs go on where their last run ended")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
             print(name)
         return 0
     session = spark or build_session(app_name=f"shopflow-{args.job}")
-    result = JOBS[args.job](session, args.data_dir)
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
+    if args.state:
+        session.conf.set("spark.shopflow.state", args.state)
+    try:
+        result = JOBS[args.job](session, args.data_dir)
+        if args.output:
+            result.write.mode("overwrite").parquet(args.output)
+        else:
+            result.show(args.show, truncate=False)
+    finally:
+        if args.state:
+            session.conf.unset("spark.shopflow.state")
     return 0

@@ -268,7 +268,7 @@ def interval_join(orders: DataFrame, lines: DataFrame, within_seconds: int = 100
     o = orders.withColumnRenamed("change_ts", "order_ts")
     li = lines.select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("_line_order"),
                       *[F.col(c).alias(f"line_{c}") for c in ("sku_id", "sku_name", "order_price")], "line_ts",
-                      *[c for c in ("line_seq", "line_index") if c in lines.columns])
+                      *[c for c in ("line_seq", "line_index", "line_batch") if c in lines.columns])
     cond = ((o["id"] == li["_line_order"])
             & (li["line_ts"] >= o["order_ts"] - F.expr(f"INTERVAL {within_seconds} SECONDS"))
             & (li["line_ts"] <= o["order_ts"] + F.expr(f"INTERVAL {within_seconds} SECONDS")))

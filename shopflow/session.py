@@ -65,3 +65,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, name: str) -> str:
+    """The folder for a streaming job's tables and checkpoints.
+
+    The setting ``spark.shopflow.state`` names a lasting folder: each run of a job then
+    takes only what arrived since the last one and adds it to the same tables. Without
+    it a run starts anew in a folder of its own.
+    """
+    state = spark.conf.get("spark.shopflow.state", "")
+    return f"{state.rstrip('/')}/{name}" if state else run_dir(spark, name)

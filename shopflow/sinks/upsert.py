@@ -29,7 +29,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
      .partitionBy(*partition_by, BATCH).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None,
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
                  text_columns: Sequence[str] = ()) -> DataFrame:
     """All batches written so far (an empty frame of ``schema`` when none).
 
@@ -43,6 +43,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     except AnalysisException:
         if schema is None:
             raise
+        if isinstance(schema, str):
+            schema = T.StructType.fromDDL(schema)
         fields = [f for f in schema.fields if f.name != BATCH] + [T.StructField(BATCH, T.LongType())]
         return spark.createDataFrame([], T.StructType(fields))
     if not text_columns:

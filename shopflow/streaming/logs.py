@@ -17,7 +17,7 @@ from shopflow.functions.columns import date_of_epoch_ms
 from shopflow.operators.records import EVENT_FIELDS, STARTUP_FIELDS, parse_log_records, rejected_records, valid_records
 from shopflow.operators.relational import first_per_key
 from shopflow.plans.logs import DEVICE_COLUMNS, EVENT_COLUMNS, coupon_alerts
-from shopflow.session import run_dir
+from shopflow.session import job_dir
 from shopflow.sinks.upsert import BATCH, first_rows, latest_rows, read_batches, write_batch
 from shopflow.streaming.runner import run_each_batch
 from shopflow.tables import read_table_stream
@@ -71,7 +71,7 @@ def spark_of(df: DataFrame) -> SparkSession:
 
 def raw_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both app log topics landed as one raw table, each record once."""
-    run = run_dir(spark, "raw_log_ingest")
+    run = job_dir(spark, "raw_log_ingest")
     streams = {"startup": read_table_stream(spark, data_dir, "startup_msgs"),
                "event": read_table_stream(spark, data_dir, "event_msgs")}
     land_raw_logs(streams, f"{run}/table", f"{run}/checkpoint")
@@ -130,7 +130,7 @@ def read_daily_active(spark: SparkSession, table: str) -> DataFrame:
 
 
 def daily_active_devices_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = run_dir(spark, "daily_active_devices")
+    run = job_dir(spark, "daily_active_devices")
     stream_daily_active(read_table_stream(spark, data_dir, "startup_msgs"), f"{run}/table",
                         f"{run}/rejects", f"{run}/checkpoint")
     return read_daily_active(spark, f"{run}/table")
@@ -231,7 +231,7 @@ def coupon_alerts_stream_job(spark: SparkSession, data_dir: str, view: str = "co
     """Run the alert stream over the event topic and return the alert
     documents, also registered as the temporary view ``view`` over all
     alert_date folders."""
-    run = run_dir(spark, "coupon_alerts")
+    run = job_dir(spark, "coupon_alerts")
     stream_coupon_alerts(read_table_stream(spark, data_dir, "event_msgs"), f"{run}/events",
                          f"{run}/alerts", f"{run}/rejects", f"{run}/checkpoint")
     alerts = read_alerts(spark, f"{run}/alerts")

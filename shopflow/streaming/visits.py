@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.plans.journeys import hot_products, session_clicks
-from shopflow.session import run_dir
+from shopflow.session import job_dir
 from shopflow.sinks.upsert import read_batches, summed_rows
 from shopflow.streaming.words import transform_batches
 from shopflow.tables import read_table_stream
@@ -22,6 +22,6 @@ def read_hot_products(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hot_products_by_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = run_dir(spark, "hot_products_by_session")
+    run = job_dir(spark, "hot_products_by_session")
     stream_session_clicks(read_table_stream(spark, data_dir, "visit_actions"), f"{run}/table", f"{run}/checkpoint")
     return read_hot_products(spark, f"{run}/table")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.text import sliding_rows, windowed_word_counts, word_count, words, windows_from_panes
-from shopflow.session import run_dir
+from shopflow.session import job_dir
 from shopflow.sinks.upsert import latest_rows, read_batches, summed_rows, write_batch
 from shopflow.streaming.runner import run_each_batch, run_to_files
 from shopflow.tables import read_table_stream
@@ -36,7 +36,7 @@ def read_windowed_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _windowed_job(spark: SparkSession, data_dir: str, name: str, size: str, slide: str | None) -> DataFrame:
-    run = run_dir(spark, name)
+    run = job_dir(spark, name)
     stream_windowed_counts(read_table_stream(spark, data_dir, "search_lines"), f"{run}/table",
                            f"{run}/checkpoint", size, slide)
     return read_windowed_counts(spark, f"{run}/table")
@@ -67,7 +67,7 @@ def word_counts_sliding_incremental_job(spark: SparkSession, data_dir: str,
                                         size_s: int = 12, slide_s: int = 6) -> DataFrame:
     """Sliding word counts maintained from pane totals: a window's total is
     the sum of its panes, positive totals only."""
-    run = run_dir(spark, "word_counts_sliding_incremental")
+    run = job_dir(spark, "word_counts_sliding_incremental")
     stream_pane_totals(read_table_stream(spark, data_dir, "search_lines"), f"{run}/table",
                        f"{run}/checkpoint", f"{slide_s} seconds")
     panes = summed_rows(read_batches(spark, f"{run}/table"), ["pane_start", "word"], "count")
@@ -79,7 +79,7 @@ def word_counts_sliding_incremental_job(spark: SparkSession, data_dir: str,
 def sliding_window_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line once per 12-second window (sliding by 6 s) holding it,
     appended to files exactly once."""
-    run = run_dir(spark, "sliding_window_rows")
+    run = job_dir(spark, "sliding_window_rows")
     rows = sliding_rows(read_table_stream(spark, data_dir, "search_lines"), "12 seconds", "6 seconds")
     run_to_files(rows, f"{run}/table", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/table")
@@ -97,7 +97,7 @@ def transform_batches(stream: DataFrame, transform: Callable[[DataFrame], DataFr
 def stream_batch_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-micro-batch word counts of the search-line stream: each batch is
     transformed on its own, results are labelled with the batch id."""
-    run = run_dir(spark, "stream_batch_transform")
+    run = job_dir(spark, "stream_batch_transform")
     transform_batches(read_table_stream(spark, data_dir, "search_lines"), word_count,
                       f"{run}/table", f"{run}/checkpoint")
     return read_batches(spark, f"{run}/table").select("batch_id", "word", F.col("count").cast("bigint"))
@@ -118,7 +118,7 @@ def read_running_totals(spark: SparkSession, table: str) -> DataFrame:
 
 
 def running_word_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = run_dir(spark, "running_word_totals")
+    run = job_dir(spark, "running_word_totals")
     stream_running_totals(read_table_stream(spark, data_dir, "search_lines"), f"{run}/table", f"{run}/checkpoint")
     return read_running_totals(spark, f"{run}/table")
 

@@ -175,53 +175,86 @@ def test_compacted_table_keeps_results_and_takes_later_batches(spark, folder):
     assert got == {"a": 3, "b": 2, "c": 1, "d": 1}
 
 
-def test_change_streams_in_three_arrivals_equal_batch(spark, data_root, folder):
-    import os
-
-    from shopflow.plans.changes import order_facts
-    from shopflow.plans.users import order_line_interval_join_job, user_dimension
-    from shopflow.streaming.changes import (
-        ORDER_COLUMNS,
-        ORDER_FIELDS,
-        PAIR_ORDER,
-        USER_FIELDS,
-        finish_orders,
-        latest_rows,
-        paired_lines,
-        publish_changes,
-        read_keyed,
-        stream_keyed_topic,
-        topic_stream,
-    )
-    from shopflow.streaming.runner import run_each_batch
-    feed = spark.read.parquet(os.path.join(data_root, "sf0.01", "row_changes.parquet"))
-    src = f"{folder}/in"
+def arrivals(feed, folder, newest_first=False):
+    """The change feed in three files, and a stream that reads them one by one."""
     cuts = feed.agg(F.percentile_approx("change_seq", [0.33, 0.66])).first()[0]
-    for part in (F.col("change_seq") <= cuts[0],
-                 (F.col("change_seq") > cuts[0]) & (F.col("change_seq") <= cuts[1]),
-                 F.col("change_seq") > cuts[1]):
-        feed.where(part).coalesce(1).write.mode("append").parquet(src)
-
-    def stream():
-        return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(src)
-
-    publish_changes(stream(), f"{folder}/topics", f"{folder}/tc")
+    parts = [F.col("change_seq") <= cuts[0], (F.col("change_seq") > cuts[0]) & (F.col("change_seq") <= cuts[1]), F.col("change_seq") > cuts[1]]
+    for part in reversed(parts) if newest_first else parts:
+        feed.where(part).coalesce(1).write.mode("append").parquet(folder)
+    return feed.sparkSession.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def test_change_streams_in_three_arrivals_equal_batch(spark, sf001, folder):
+    from shopflow.plans.changes import ORDER_COLUMNS, ORDER_FIELDS, USER_FIELDS, finish_orders, order_facts
+    from shopflow.plans.users import user_dimension
+    from shopflow.streaming.changes import publish_changes, read_keyed, stream_keyed_topic, topic_stream
+    feed = spark.read.parquet(f"{sf001}/row_changes.parquet")
+    publish_changes(arrivals(feed, f"{folder}/in"), f"{folder}/topics", f"{folder}/tc")
     stream_keyed_topic(topic_stream(spark, f"{folder}/topics", "order_info"), ORDER_FIELDS, f"{folder}/o", f"{folder}/oc")
-    got_orders = sorted(map(str, finish_orders(read_keyed(spark, f"{folder}/o")).select(*ORDER_COLUMNS).collect()))
+    got_orders = sorted(map(str, finish_orders(read_keyed(spark, f"{folder}/o", ORDER_FIELDS)).select(*ORDER_COLUMNS).collect()))
     assert got_orders == sorted(map(str, order_facts(feed).collect()))
 
     stream_keyed_topic(topic_stream(spark, f"{folder}/topics", "user_info"), USER_FIELDS, f"{folder}/u", f"{folder}/uc")
-    got_users = sorted(map(str, read_keyed(spark, f"{folder}/u").select(*USER_FIELDS).collect()))
+    got_users = sorted(map(str, read_keyed(spark, f"{folder}/u", USER_FIELDS).select(*USER_FIELDS).collect()))
     assert got_users == sorted(map(str, user_dimension(feed).collect()))
 
-    def land(batch, batch_id):
-        write_batch(batch, f"{folder}/p", batch_id)
-    run_each_batch(paired_lines(stream(), stream()), land, f"{folder}/pc")
-    pairs = latest_rows(read_batches(spark, f"{folder}/p"), ["order_detail_id"], PAIR_ORDER)
-    got_pairs = sorted((r["order_detail_id"], r["id"]) for r in pairs.collect())
-    want = sorted((r["order_detail_id"], r["order_id"])
-                  for r in order_line_interval_join_job(spark, os.path.join(data_root, "sf0.01")).collect())
-    assert got_pairs == want and len(want) > 0
+
+def test_pairs_do_not_depend_on_arrival_order(spark, sf001, folder):
+    from shopflow.plans.users import order_line_interval_join_job
+    from shopflow.streaming.changes import stream_order_lines
+    feed = spark.read.parquet(f"{sf001}/row_changes.parquet")
+    want = sorted(map(str, order_line_interval_join_job(spark, sf001).collect()))
+    assert sorted(map(str, stream_order_lines(arrivals(feed, f"{folder}/in", newest_first=True), folder).collect())) == want and len(want) > 2000
+
+
+def insert(seq, seconds, table, **values):
+    """An insert entry of the change feed, made up for the test."""
+    return (seq, T0 + dt.timedelta(seconds=seconds), "ROWDATA", "mall", table, "INSERT", [list(values.items())])
+
+
+def test_pairs_use_the_latest_insert_of_an_order(spark, sf001, folder):
+    from shopflow.streaming.changes import stream_order_lines
+    schema = spark.read.parquet(f"{sf001}/row_changes.parquet").schema
+    # Order 1 is inserted again 300 seconds later: line a loses it, line b gains it.
+    batches = [[insert(10, 0, "order_info", id="1"), insert(11, 5, "order_detail", id="a", order_id="1"), insert(12, 250, "order_detail", id="b", order_id="1")],
+               [insert(13, 300, "order_info", id="1")],
+               [insert(9, 280, "order_info", id="1"), insert(14, 401, "order_detail", id="c", order_id="1")]]
+    seen = []
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        pairs = stream_order_lines(spark.readStream.schema(schema).parquet(f"{folder}/in"), folder)
+        seen.append(sorted((r.order_detail_id, (r.order_ts - T0).total_seconds()) for r in pairs.collect()))
+    assert seen == [[("a", 0)], [("b", 300)], [("b", 300)]]
+
+
+def test_upserts_are_merged_by_bucket(spark, folder):
+    from shopflow.sinks.keyed import read_rows, upsert_rows
+    schema, want = "key STRING, seq INT, value INT", {}
+    for batch in [*range(7), 6]:
+        # Key x0 changes in every batch; batch 6 is replayed.
+        rows = [("x0", batch, batch)] + [(f"k{i}", batch, batch) for i in range(batch * 3, batch * 3 + 5)] + [(None, -batch, batch)]
+        want |= {k: v for k, _, v in rows if k is not None} | ({None: 0} if batch == 0 else {})
+        upsert_rows(spark.createDataFrame(rows, schema), folder, batch, ["key"], ["seq"], buckets=4, merge_every=3)
+        assert {r.key: r.value for r in read_rows(spark, folder, schema, ["key"], ["seq"]).collect()} == want
+    # Reading takes the merged rows and no change that they contain.
+    plan = read_rows(spark, folder, schema, ["key"], ["seq"])
+    assert all("/upto=6/" in f or "/upto=3/" in f for f in plan.inputFiles() if "/merged/" in f)
+    assert spark.read.parquet(f"{folder}/merged").where("upto = 6").count() == len(want)
+
+
+def test_a_second_run_goes_on_where_the_first_ended(spark, sf001, folder):
+    from shopflow.cli import main
+    from shopflow.sinks.upsert import read_batches
+    lines = spark.read.parquet(f"{sf001}/search_lines.parquet")
+    data, state, totals = f"{folder}/data", f"{folder}/state", []
+    for part in ("line_id % 2 = 0", "line_id % 2 = 1"):
+        lines.where(part).repartition(2).write.mode("append").parquet(f"{data}/search_lines.parquet")
+        assert main(["run", "running_word_totals", data, "--state", state, "--output", f"{folder}/out"], spark) == 0
+        totals.append(spark.read.parquet(f"{folder}/out").agg(F.sum("count")).first()[0])
+    from shopflow.operators.text import word_count
+    assert totals[0] < totals[1] == word_count(lines).agg(F.sum("count")).first()[0]
+    assert read_batches(spark, f"{state}/running_word_totals/table").select("batch_id").distinct().count() == 2
+    assert spark.conf.get("spark.shopflow.state", "") == ""
 
 
 def test_each_queued_batch_is_summed_alone(spark, folder):
