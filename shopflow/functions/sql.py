@@ -14,8 +14,6 @@ SQL_FUNCTIONS = {
     "add_name": ("x STRING", "STRING", "concat('Name:', coalesce(x, 'null'))"),
     # Characters (code points) of a value's text form; 0 for null.
     "string_length": ("x STRING", "INT", "coalesce(char_length(x), 0)"),
-    # Finishing step of the mergeable mean: total / count, null for no rows.
-    "mean_finish": ("total DOUBLE, n BIGINT", "DOUBLE", "CASE WHEN n = 0 THEN NULL ELSE total / n END"),
 }
 
 
@@ -25,8 +23,3 @@ def register_sql_functions(spark: SparkSession, names=None) -> None:
         args, returns, body = SQL_FUNCTIONS[name]
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({args}) RETURNS {returns} RETURN {body}")
 
-
-# The mean as a mergeable aggregate: the partial buffer is (sum, count) and
-# is combined across tasks by Spark's native aggregates; ``mean_finish``
-# turns the merged buffer into the mean. Use as ``MEAN_AGG.format(col)``.
-MEAN_AGG = "mean_finish(sum({0}), count({0}))"

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CELL_KEY = ["row_key", "family", "qualifier"]
+# Spark looks single keys up in Bloom filters; beyond this many it only pushes their range.
+MOST_PUSHED_KEYS = 10
 CELL_COLUMNS = [*CELL_KEY, "cell_ts", "value"]
 
 
@@ -45,10 +47,22 @@ def apply_edits(cells: DataFrame, edits: DataFrame) -> DataFrame:
     return newest_versions(alive, tie="_seq")
 
 
+def write_cells(cells: DataFrame, path: str, row_group_bytes: int = 32 << 20) -> None:
+    """Store cells for reads by row key: sorted, so that a range of keys lies in few row
+    groups, and with Bloom filters that tell which row groups can't hold a key."""
+    (cells.repartitionByRange("row_key").sortWithinPartitions(*CELL_KEY)
+     .write.option("parquet.bloom.filter.enabled#row_key", "true").option("parquet.block.size", row_group_bytes).parquet(path))
+
+
 def point_reads(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Newest version of each requested cell that exists (semi join of the
-    store with the distinct request keys, then newest-per-cell)."""
+    store with the distinct request keys, then newest-per-cell). The row keys of
+    a small request are also pushed down to the scan, which then skips files and
+    row groups without them."""
     wanted = requests.select(*CELL_KEY).distinct()
+    keys = [r[0] for r in wanted.select("row_key").distinct().limit(MOST_PUSHED_KEYS + 1).collect()]
+    if len(keys) <= MOST_PUSHED_KEYS:
+        cells = cells.where(F.col("row_key").isin(keys))
     return newest_versions(cells.join(wanted, CELL_KEY, "left_semi"))
 
 

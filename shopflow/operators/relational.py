@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopflow.session import shared_dir
 
@@ -82,31 +80,16 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    schema = T.StructType(ranged.schema.fields + [
-        T.StructField("_part", T.IntegerType(), False),
-        T.StructField("_local", T.LongType(), False)])
-
-    def number(batches):
-        from pyspark import TaskContext
-        part = TaskContext.get().partitionId()
-        seen = 0
-        for batch in batches:
-            rows = batch.num_rows
-            cols = batch.columns + [pa.array([part] * rows, pa.int32()),
-                                    pa.array(range(seen, seen + rows), pa.int64())]
-            yield pa.RecordBatch.from_arrays(cols, schema=batch.schema.append(
-                pa.field("_part", pa.int32(), False)).append(pa.field("_local", pa.int64(), False)))
-            seen += rows
-
-    numbered = ranged.mapInArrow(number, schema).checkpoint(eager=True)
+    # The generated ids hold the partition above bit 33 and the row's place in it below.
+    numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+                .withColumn("_part", F.shiftright("_id", 33)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (numbered.groupBy("_part").count()
-              .withColumn("_start", F.coalesce(F.sum("count").over(
-                  Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .select("_part", "_start"))
-    return (numbered.join(F.broadcast(starts), "_part")
-            .withColumn(name, (F.col("_start") + F.col("_local") + 1).cast("int"))
-            .drop("_part", "_local", "_start"))
+              .select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
+    place = F.col("_id") - F.shiftleft("_part", 33)
+    return (numbered.join(F.broadcast(starts), "_part").withColumn(name, F.col("_start") + place + 1)
+            .drop("_part", "_id", "_start"))
 
 
 def exclude_seen(df: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import math
 import re
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.relational import page, with_position
@@ -27,10 +27,6 @@ K1 = 1.2
 B = 0.75
 
 
-def _equals(term: str):
-    return lambda x: x == F.lit(term)
-
-
 def tokens(text: Column) -> Column:
     """Token array of a text column (native regular-expression extraction)."""
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
@@ -45,38 +41,32 @@ def query_tokens(query: str) -> list[str]:
     return seen
 
 
-def term_statistics(corpus: DataFrame, text: str, terms: list[str]) -> tuple[int, float, dict[str, int]]:
-    """Corpus size, mean token count and document frequency of each query
-    term, computed in one aggregation (one small row reaches the driver)."""
-    toks = tokens(F.col(text))
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(F.size(toks)).alias("avgdl")]
-    aggs += [F.count_if(F.array_contains(toks, t)).alias(f"df{i}") for i, t in enumerate(terms)]
-    row = corpus.where(F.col(text).isNotNull()).agg(*aggs).first()
-    return int(row["n"]), float(row["avgdl"] or 0.0), {t: int(row[f"df{i}"]) for i, t in enumerate(terms)}
-
+def build_index(corpus: DataFrame, id_col: str, text: str, path: str) -> None:
+    """Store a corpus's postings under ``path``: for each distinct token of a text its
+    occurrences and the text's length, sorted by token. Texts that are null don't count;
+    every id must be unique. A second small table holds the size and mean length."""
+    texts = corpus.where(F.col(text).isNotNull()).select(F.col(id_col).alias("id"), tokens(F.col(text)).alias("tokens"))
+    postings = (texts.select("id", F.size("tokens").alias("length"), F.explode("tokens").alias("term"))
+                .groupBy("term", "id").agg(F.count(F.lit(1)).alias("occurrences"), F.first("length").alias("length")))
+    (postings.repartitionByRange("term", "id").sortWithinPartitions("term", "id")
+     .write.option("parquet.bloom.filter.enabled#term", "true").parquet(f"{path}/postings"))
+    texts.agg(F.count(F.lit(1)).alias("texts"), F.avg(F.size("tokens")).alias("mean_length")).write.parquet(f"{path}/size")
 
-def bm25_search(corpus: DataFrame, text: str, query: str, keep: Column | None = None) -> DataFrame:
-    """Rows of ``corpus`` whose ``text`` shares a token with ``query``
-    (and satisfy ``keep``), with their BM25 ``score``.
 
-    Term statistics are taken over the whole corpus (rows with non-null
-    text); ``keep`` only restricts the hits.
-    """
+def search_index(spark: SparkSession, path: str, query: str) -> DataFrame:
+    """``id`` and BM25 ``score`` of every text that shares a token with the query. Only
+    the postings of the query's own tokens are read."""
     terms = query_tokens(query)
-    n, avgdl, dfs = term_statistics(corpus, text, terms)
-    toks = tokens(F.col(text))
-    scored = corpus.where(F.col(text).isNotNull()).withColumn("_toks", toks)
-    if keep is not None:
-        scored = scored.where(keep)
-    dl = F.size("_toks")
-    score = F.lit(0.0)
-    for t in terms:
-        idf = math.log(1 + (n - dfs[t] + 0.5) / (dfs[t] + 0.5))
-        tf = F.size(F.filter("_toks", _equals(t)))
-        norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / F.lit(avgdl)) if avgdl else F.lit(K1)
-        score = score + F.when(tf > 0, F.lit(idf) * tf * F.lit(K1 + 1) / (tf + norm)).otherwise(F.lit(0.0))
-    hits = scored.where(F.arrays_overlap("_toks", F.array(*[F.lit(t) for t in terms])))
-    return hits.withColumn("score", score).drop("_toks")
+    postings = spark.read.parquet(f"{path}/postings").where(F.col("term").isin(terms))
+    found = {r["term"]: r["count"] for r in postings.groupBy("term").count().collect()}
+    size = spark.read.parquet(f"{path}/size").first()
+    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("length") / F.lit(size["mean_length"] or 1.0))
+    share = F.col("occurrences") * F.lit(K1 + 1) / (F.col("occurrences") + norm)
+    # One column per token, so that scores are added in the query's order.
+    parts = [F.max(F.when(F.col("term") == term, F.lit(math.log(1 + (size["texts"] - n + 0.5) / (n + 0.5))) * share))
+             for term in terms if (n := found.get(term))]
+    score = sum((F.coalesce(part, F.lit(0.0)) for part in parts), F.lit(0.0))
+    return postings.groupBy("id").agg(score.alias("score"))
 
 
 def rank_hits(hits: DataFrame, id_col: str, name: str = "rank") -> DataFrame:

@@ -235,11 +235,12 @@ def coupon_alerts(events: DataFrame, window_ms: int = 300_000, slide_ms: int = 5
     alerts of one device and minute the latest is kept, under the id
     ``mid-minute``.
 
-    Plan: a window's contents only change where a coupon or click enters or
-    leaves it, so windows are evaluated at those *breakpoints* only (about
-    four per event instead of one row per window an event falls in). Each
-    breakpoint aggregates the events of the following window with a
-    range-framed window function. Work is partitioned by device and
+    Plan: each task first reduces a device's coupons and clicks to the distinct
+    accounts and items of every slide. A window's contents only change where
+    a slide with any of them enters or leaves it, so windows are evaluated at
+    those *breakpoints* only (about four per slide instead of one row per
+    window it falls in). Each breakpoint merges the slides of the following
+    window with a range-framed window function. Work is partitioned by device and
     ``bucket_ms`` of window start, events near a bucket start being copied
     into the previous bucket, so a busy device is spread over many tasks.
     Consecutive breakpoints bound segments of identical windows; alerting
@@ -253,9 +254,10 @@ def coupon_alerts(events: DataFrame, window_ms: int = 300_000, slide_ms: int = 5
     per_bucket = bucket_ms // slide_ms    # slide panes per bucket
     coupon = F.col("evid") == "coupon"
     pane = F.floor(F.col("ts") / slide_ms).cast("bigint")
-    relevant = (events.where(coupon | (F.col("evid") == "clickItem"))
-                .select("mid", pane.alias("pos"), (F.col("evid") == "clickItem").alias("click"),
-                        F.when(coupon, F.col("uid")).alias("cu"), F.when(coupon, F.col("itemid")).alias("ci")))
+    # One row per device and pane: however busy a device is, an hour has few of them.
+    relevant = (events.where(coupon | (F.col("evid") == "clickItem")).groupBy("mid", pane.alias("pos"))
+                .agg(F.max(F.col("evid") == "clickItem").alias("click"), F.collect_set(F.when(coupon, F.col("uid"))).alias("cu"),
+                     F.collect_set(F.when(coupon, F.col("itemid"))).alias("ci")))
     first_start = F.col("pos") - (span - 1)
     buckets_of = F.array_distinct(F.array(F.floor(first_start / per_bucket), F.floor(F.col("pos") / per_bucket)))
     event_rows = relevant.select("*", F.explode(buckets_of.cast("array<bigint>")).alias("bucket"),
@@ -265,15 +267,15 @@ def coupon_alerts(events: DataFrame, window_ms: int = 300_000, slide_ms: int = 5
         F.floor(first_start / per_bucket) * per_bucket, F.floor(F.col("pos") / per_bucket) * per_bucket
     ).cast("array<bigint>")).alias("pos")).distinct()
     break_rows = starts.select("mid", "pos", F.lit(None).cast("boolean").alias("click"),
-                               F.lit(None).cast("string").alias("cu"), F.lit(None).cast("string").alias("ci"),
+                               F.lit(None).cast("array<string>").alias("cu"), F.lit(None).cast("array<string>").alias("ci"),
                                F.floor(F.col("pos") / per_bucket).cast("bigint").alias("bucket"),
                                F.lit(True).alias("is_break"))
     ahead = Window.partitionBy("mid", "bucket").orderBy("pos").rangeBetween(0, span - 1)
     evaluated = event_rows.unionByName(break_rows).select(
         "mid", "bucket", "pos", "is_break",
         F.coalesce(F.max("click").over(ahead), F.lit(False)).alias("clicked"),
-        F.collect_set("cu").over(ahead).alias("uids"),
-        F.collect_set("ci").over(ahead).alias("items")).where("is_break")
+        F.array_distinct(F.flatten(F.collect_list("cu").over(ahead))).alias("uids"),
+        F.array_distinct(F.flatten(F.collect_list("ci").over(ahead))).alias("items")).where("is_break")
     following = Window.partitionBy("mid", "bucket").orderBy("pos")
     segments = evaluated.withColumn(
         "seg_end", F.coalesce(F.lead("pos").over(following), (F.col("bucket") + 1) * per_bucket))

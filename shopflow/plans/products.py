@@ -6,42 +6,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.search import bm25_search, hit_metrics, page_hits, rank_hits, terms_facet
+from shopflow.operators.search import build_index, hit_metrics, page_hits, rank_hits, search_index, terms_facet
+from shopflow.session import run_dir
 from shopflow.tables import read_table
 
 QUERY = "red 篮球"
 OWN_STOCK = "0"
 
 
-def product_hits(products: DataFrame, query: str = QUERY, status: str = OWN_STOCK) -> DataFrame:
-    """Products with the given ``product_status`` whose name shares a token
-    with the query, with BM25 scores over all named products."""
-    keep = F.get_json_object("extend_info", "$.product_status") == status
-    return bm25_search(products, "product_name", query, keep)
+def product_hits(products: DataFrame, index: str, query: str = QUERY, status: str = OWN_STOCK) -> DataFrame:
+    """Products with the given ``product_status`` whose name shares a token with the
+    query, with BM25 scores over all named products, from a stored index of the names."""
+    hits = search_index(products.sparkSession, index, query).withColumnRenamed("id", "product_id")
+    return products.where(F.get_json_object("extend_info", "$.product_status") == status).join(hits, "product_id")
 
 
-def product_search(products: DataFrame, query: str = QUERY) -> DataFrame:
-    ranked = rank_hits(product_hits(products, query), "product_id")
-    return ranked.select("product_id", "product_name", "score", F.col("rank").cast("int"))
+def indexed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the product names, and search them."""
+    products, index = read_table(spark, data_dir, "products"), run_dir(spark, "product_index")
+    build_index(products, "product_id", "product_name", index)
+    return product_hits(products, index)
 
 
 def product_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_search(read_table(spark, data_dir, "products"))
+    ranked = rank_hits(indexed_hits(spark, data_dir), "product_id")
+    return ranked.select("product_id", "product_name", "score", F.col("rank").cast("int"))
 
 
 def product_search_page_job(spark: SparkSession, data_dir: str, offset: int = 10, size: int = 10) -> DataFrame:
-    hits = product_hits(read_table(spark, data_dir, "products"))
-    return page_hits(hits, "product_id", offset, size).select("position", "product_id", "score")
+    return page_hits(indexed_hits(spark, data_dir), "product_id", offset, size).select("position", "product_id", "score")
 
 
 def product_search_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hit_metrics(product_hits(read_table(spark, data_dir, "products")), "category_id") \
-        .select(F.col("hits").cast("bigint"), "min_category_id")
+    return hit_metrics(indexed_hits(spark, data_dir), "category_id").select(F.col("hits").cast("bigint"), "min_category_id")
 
 
 def product_search_facets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms_facet(product_hits(read_table(spark, data_dir, "products")), "category_id") \
-        .select("category_id", F.col("hits").cast("bigint"))
+    return terms_facet(indexed_hits(spark, data_dir), "category_id").select("category_id", F.col("hits").cast("bigint"))
 
 
 _HITS_SQL = r"""

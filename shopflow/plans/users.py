@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import age_years
-from shopflow.functions.sql import MEAN_AGG, register_sql_functions
+from shopflow.functions.java import register_aggregate
+from shopflow.functions.sql import register_sql_functions
 from shopflow.operators.changes import image_columns, is_decimal_text, row_images
 from shopflow.operators.relational import exists_in, latest_by_key, with_position
 from shopflow.plans.changes import LINE_FIELDS, ORDERS_CTE_SQL, SHOP_DB, USER_FIELDS, order_facts
@@ -171,13 +172,11 @@ FROM o LEFT JOIN d ON o.user_id = d.id LEFT JOIN user_accounts a ON o.user_id =
 
 
 def mean_order_amount(orders: DataFrame) -> DataFrame:
-    """Orders and mean order amount per province through the SQL-registered
-    mergeable mean (partial ``(sum, count)`` buffers merged across tasks)."""
+    """Orders and mean order amount per province, through the aggregate that is
+    registered as ``mean_amount``."""
     spark = orders.sparkSession
-    register_sql_functions(spark, ["mean_finish"])
-    return spark.sql(
-        "SELECT province_id, count(*) AS orders, " + MEAN_AGG.format("total_amount") + " AS avg_amount "
-        "FROM {orders} GROUP BY province_id", orders=orders)
+    register_aggregate(spark, "mean_amount")
+    return spark.sql("SELECT province_id, count(*) AS orders, mean_amount(total_amount) AS avg_amount FROM {orders} GROUP BY province_id", orders=orders)
 
 
 def mean_order_amount_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +195,7 @@ def sorted_orders(facts: DataFrame) -> DataFrame:
     order = [F.col("total_amount").asc_nulls_last(), F.col("change_seq"), F.col("row_index"), F.col("order_id")]
     ranked = with_position(facts.select(F.col("id").alias("order_id"), "total_amount", "change_seq", "row_index"),
                            order)
-    return ranked.select("position", "order_id", "total_amount").orderBy("position")
+    return ranked.select(F.col("position").cast("int"), "order_id", "total_amount").orderBy("position")
 
 
 def sorted_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,11 +346,12 @@ FROM b
 
 # -- the shop database's user table ---------------------------------------------
 
+PARTITIONS = 4
 # Column types of the shop database's user table.
 USER_TABLE_TYPES = {
-    "id": "BIGINT", "login_name": "VARCHAR(32672)", "nick_name": "VARCHAR(32672)", "name": "VARCHAR(32672)",
-    "phone_num": "VARCHAR(32672)", "email": "VARCHAR(32672)", "user_level": "VARCHAR(32672)",
-    "birthday": "DATE", "gender": "VARCHAR(32672)",
+    "id": "BIGINT", "login_name": "CLOB", "nick_name": "CLOB", "name": "CLOB",
+    "phone_num": "CLOB", "email": "CLOB", "user_level": "CLOB",
+    "birthday": "DATE", "gender": "CLOB",
 }
 
 
@@ -369,8 +369,8 @@ def sync_users_to_database(spark: SparkSession, data_dir: str, url: str, table:
     one staged, set-based, committed merge; return the table afterwards.
     Rerunning with the same feed leaves the same table."""
     from shopflow.sinks.jdbc import merge_rows
-    from shopflow.sources.jdbc import read_whole
+    from shopflow.sources.jdbc import read_table_parallel
     source = dimension_for_database(user_dimension(read_table(spark, data_dir, "row_changes")))
     merge_rows(source, url, table, ["id"], USER_TABLE_TYPES)
-    return read_whole(spark, url, table).select(*USER_TABLE_TYPES)
+    return read_table_parallel(spark, url, table, "id", PARTITIONS).select(*USER_TABLE_TYPES)
 

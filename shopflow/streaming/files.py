@@ -32,7 +32,7 @@ def stream_batch_sums(spark: SparkSession, folder: str, schema: T.StructType, ke
 
 
 def read_batch_sums(spark: SparkSession, table: str, key: str) -> DataFrame:
-    return read_batches(spark, table).select(key, "amount_sum")
+    return read_batches(spark, table, f"{key} STRING, amount_sum DECIMAL(18,2)").select(key, "amount_sum")
 
 
 def stream_lines(spark: SparkSession, folder: str, table: str, checkpoint: str, partitions: int = 4):

@@ -9,7 +9,6 @@ resumes from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,16 @@ from shopflow.streaming.runner import run_each_batch
 from shopflow.tables import read_table_stream
 
 RAW_COLUMNS = ["topic", "msg_offset", "kafka_partition", "recv_ts", "value"]
+RAW_SCHEMA = "topic STRING, msg_offset BIGINT, kafka_partition INT, recv_ts TIMESTAMP, value STRING"
+# Device clocks can give any date. Folders are only chosen by date up to this many.
+MOST_DATES = 1000
+
+
+def _of_dates(table: DataFrame, column: str, dates: DataFrame) -> DataFrame:
+    """Leave out folders of other dates. Rows still have to be matched: with very many
+    dates all folders are read."""
+    found = [r[0] for r in dates.distinct().limit(MOST_DATES + 1).collect()]
+    return table.where(F.col(column).isin(found)) if len(found) <= MOST_DATES else table
 
 
 def _quarantine(parsed: DataFrame, topic: str, path: str, batch_id: int) -> None:
@@ -75,7 +84,7 @@ def raw_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     streams = {"startup": read_table_stream(spark, data_dir, "startup_msgs"),
                "event": read_table_stream(spark, data_dir, "event_msgs")}
     land_raw_logs(streams, f"{run}/table", f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/table", text_columns=["topic"]).select(*RAW_COLUMNS)
+    return read_batches(spark, f"{run}/table", RAW_SCHEMA, text_columns=["topic"]).select(*RAW_COLUMNS)
 
 
 RAW_LOG_INGEST_SQL = """
@@ -112,10 +121,8 @@ def stream_daily_active(startups: DataFrame, table: str, quarantine: str, checkp
 
 def _stage_counts(parsed: DataFrame, valid: DataFrame, table: str, counts: str, batch_id: int) -> None:
     spark = parsed.sparkSession
-    dates = [r[0] for r in valid.select("log_date").distinct().collect()]
-    seen = (read_batches(spark, table, valid.schema, text_columns=["log_date"])
-            .where(F.col("log_date").isin(dates) & (F.col(BATCH) < batch_id))
-            .select("log_date", "mid").distinct())
+    stored = read_batches(spark, table, valid.schema, text_columns=["log_date"]).where(F.col(BATCH) < batch_id)
+    seen = _of_dates(stored, "log_date", valid.select("log_date")).select("log_date", "mid").distinct()
     unseen = valid.join(seen, ["log_date", "mid"], "left_anti")
     stages = (parsed.agg(F.count(F.lit(1)).alias("n")).select(F.lit("received").alias("stage"), "n")
               .unionByName(unseen.agg(F.count(F.lit(1)).alias("n")).select(F.lit("unseen").alias("stage"), "n"))
@@ -125,7 +132,8 @@ def _stage_counts(parsed: DataFrame, valid: DataFrame, table: str, counts: str,
 
 
 def read_daily_active(spark: SparkSession, table: str) -> DataFrame:
-    return first_rows(read_batches(spark, table, text_columns=["log_date"]), ["log_date", "mid"],
+    schema = ", ".join(f"{c} {'BIGINT' if c in ('ts', 'msg_offset') else 'STRING'}" for c in DEVICE_COLUMNS)
+    return first_rows(read_batches(spark, table, schema, text_columns=["log_date"]), ["log_date", "mid"],
                       ["ts", "msg_offset"]).select(*DEVICE_COLUMNS)
 
 
@@ -139,6 +147,8 @@ def daily_active_devices_stream_job(spark: SparkSession, data_dir: str) -> DataF
 # -- coupon alerts -------------------------------------------------------------
 
 ALERT_COLUMNS = ["doc_id", "mid", "uids", "item_ids", "events", "ts", "alert_date"]
+ALERT_SCHEMA = ("doc_id STRING, mid STRING, uids ARRAY<STRING>, item_ids ARRAY<STRING>, events ARRAY<STRING>, ts BIGINT, "
+                "alert_date STRING, deleted BOOLEAN")
 WINDOW_MS, SLIDE_MS = 300_000, 5_000
 
 
@@ -184,18 +194,18 @@ def alert_batch(batch: DataFrame, batch_id: int, landed: str, alerts: str, quara
         # Earlier events are read back only for the event dates that can fall
         # in a touched window (partition pruning), so a batch's work does not
         # grow with the stream's age.
-        dates = [r[0] for r in touched.select(F.explode(F.array(
+        dates = touched.select(F.explode(F.array(
             date_of_epoch_ms(F.col("minute") * 60_000 - WINDOW_MS),
-            date_of_epoch_ms(F.col("minute") * 60_000 + 59_999)))).distinct().collect()]
+            date_of_epoch_ms(F.col("minute") * 60_000 + 59_999)))).distinct().persist()
         minute = F.floor(F.col("ts") / 60_000).cast("bigint")
-        related = (earlier.where(F.col("log_date").isin(dates))
+        related = (_of_dates(earlier, "log_date", dates)
                    .withColumn("minute", F.explode(F.sequence(minute, minute + WINDOW_MS // 60_000)))
                    .join(touched, ["mid", "minute"], "left_semi").drop("minute"))
         needed = new.unionByName(related).dropDuplicates(["msg_offset"]).persist()
         fresh = (coupon_alerts(needed, WINDOW_MS, SLIDE_MS)
                  .withColumn("minute", F.floor(F.col("ts") / 60_000).cast("bigint"))
                  .join(touched, ["mid", "minute"], "left_semi").persist())
-        stored = _stored_alert_minutes(spark, alerts, batch_id)
+        stored = _stored_alert_minutes(spark, alerts, batch_id, dates)
         gone = touched.join(stored, ["mid", "minute"], "left_semi").join(
             fresh.select("mid", "minute"), ["mid", "minute"], "left_anti").select(
             F.concat_ws("-", "mid", F.col("minute").cast("string")).alias("doc_id"), "mid",
@@ -203,27 +213,24 @@ def alert_batch(batch: DataFrame, batch_id: int, landed: str, alerts: str, quara
             F.lit(None).cast("array<string>").alias("events"), F.lit(None).cast("bigint").alias("ts"),
             date_of_epoch_ms(F.col("minute") * 60_000).alias("alert_date"), F.lit(True).alias("deleted"))
         docs = fresh.select(*ALERT_COLUMNS, F.lit(False).alias("deleted")).unionByName(gone)
-        cached += [fresh, needed, touched]
+        cached += [fresh, needed, touched, dates]
     write_batch(docs, alerts, batch_id, partition_by=["alert_date"])
     for df in cached:
         df.unpersist()
 
 
-def _stored_alert_minutes(spark: SparkSession, alerts: str, batch_id: int) -> DataFrame:
-    """(mid, minute) of alerts stored by earlier batches and still live;
+def _stored_alert_minutes(spark: SparkSession, alerts: str, batch_id: int, dates: DataFrame) -> DataFrame:
+    """(mid, minute) of alerts of some dates stored by earlier batches and still live;
     only these can need a tombstone."""
-    try:
-        written = spark.read.parquet(alerts)
-    except AnalysisException:
-        return spark.createDataFrame([], "mid string, minute bigint")
-    live = latest_rows(written.where(F.col(BATCH) < batch_id), ["doc_id"]).where(~F.col("deleted"))
+    written = read_batches(spark, alerts, ALERT_SCHEMA, text_columns=["alert_date"]).where(F.col(BATCH) < batch_id)
+    live = latest_rows(_of_dates(written, "alert_date", dates), ["doc_id"]).where(~F.col("deleted"))
     return live.select("mid", F.floor(F.col("ts") / 60_000).cast("bigint").alias("minute"))
 
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """The alert documents: per doc_id the latest write, tombstones removed.
     The folder holds one subfolder per alert_date and is read as one table."""
-    docs = latest_rows(read_batches(spark, alerts, text_columns=["alert_date"]), ["doc_id"])
+    docs = latest_rows(read_batches(spark, alerts, ALERT_SCHEMA, text_columns=["alert_date"]), ["doc_id"])
     return docs.where(~F.col("deleted")).select(*ALERT_COLUMNS)
 
 

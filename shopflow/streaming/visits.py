@@ -18,7 +18,8 @@ def stream_session_clicks(visits: DataFrame, table: str, checkpoint: str):
 
 
 def read_hot_products(spark: SparkSession, table: str) -> DataFrame:
-    return hot_products(summed_rows(read_batches(spark, table), ["session_id", "action_hour", "product_id"], "clicks"))
+    clicks = read_batches(spark, table, "session_id STRING, action_hour STRING, product_id BIGINT, clicks BIGINT")
+    return hot_products(summed_rows(clicks, ["session_id", "action_hour", "product_id"], "clicks"))
 
 
 def hot_products_by_session_job(spark: SparkSession, data_dir: str) -> DataFrame:

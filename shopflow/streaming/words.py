@@ -32,7 +32,8 @@ def stream_windowed_counts(lines: DataFrame, table: str, checkpoint: str, size:
 
 
 def read_windowed_counts(spark: SparkSession, table: str) -> DataFrame:
-    return summed_rows(read_batches(spark, table), ["window_start", "window_end", "word"], "count")
+    return summed_rows(read_batches(spark, table, "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT"),
+                       ["window_start", "window_end", "word"], "count")
 
 
 def _windowed_job(spark: SparkSession, data_dir: str, name: str, size: str, slide: str | None) -> DataFrame:
@@ -70,7 +71,7 @@ def word_counts_sliding_incremental_job(spark: SparkSession, data_dir: str,
     run = job_dir(spark, "word_counts_sliding_incremental")
     stream_pane_totals(read_table_stream(spark, data_dir, "search_lines"), f"{run}/table",
                        f"{run}/checkpoint", f"{slide_s} seconds")
-    panes = summed_rows(read_batches(spark, f"{run}/table"), ["pane_start", "word"], "count")
+    panes = summed_rows(read_batches(spark, f"{run}/table", "pane_start TIMESTAMP, word STRING, count BIGINT"), ["pane_start", "word"], "count")
     return windows_from_panes(panes, size_s, slide_s)
 
 
@@ -82,7 +83,7 @@ def sliding_window_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = job_dir(spark, "sliding_window_rows")
     rows = sliding_rows(read_table_stream(spark, data_dir, "search_lines"), "12 seconds", "6 seconds")
     run_to_files(rows, f"{run}/table", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/table")
+    return spark.read.schema(rows.schema).parquet(f"{run}/table")
 
 
 def transform_batches(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], table: str,
@@ -100,7 +101,7 @@ def stream_batch_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = job_dir(spark, "stream_batch_transform")
     transform_batches(read_table_stream(spark, data_dir, "search_lines"), word_count,
                       f"{run}/table", f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/table").select("batch_id", "word", F.col("count").cast("bigint"))
+    return read_batches(spark, f"{run}/table", "word STRING, count BIGINT").select(F.col("batch_id").cast("bigint"), "word", F.col("count").cast("bigint"))
 
 
 # -- never-expiring running totals -------------------------------------------
@@ -114,7 +115,7 @@ def stream_running_totals(lines: DataFrame, table: str, checkpoint: str, availab
 
 
 def read_running_totals(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(read_batches(spark, table), ["word"]).select("word", F.col("count").cast("bigint"))
+    return latest_rows(read_batches(spark, table, "word STRING, count BIGINT"), ["word"]).select("word", F.col("count").cast("bigint"))
 
 
 def running_word_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +135,4 @@ def stream_phrases(lines: DataFrame, table: str, checkpoint: str):
 
 
 def popular_phrases(spark: SparkSession, table: str) -> DataFrame:
-    return summed_rows(read_batches(spark, table), ["phrase"], "searches")
+    return summed_rows(read_batches(spark, table, "phrase STRING, searches BIGINT"), ["phrase"], "searches")

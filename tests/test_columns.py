@@ -65,9 +65,8 @@ def test_space_tokens(spark):
 
 def test_registered_sql_functions(spark):
     register_sql_functions(spark)
-    row = spark.sql("SELECT add_name('x'), add_name(NULL), string_length('a😀'), string_length(NULL), "
-                    "mean_finish(57.0, 3), mean_finish(0.0, 0)").first()
-    assert list(row) == ["Name:x", "Name:null", 2, 0, 19.0, None]
+    row = spark.sql("SELECT add_name('x'), add_name(NULL), string_length('a😀'), string_length(NULL)").first()
+    assert list(row) == ["Name:x", "Name:null", 2, 0]
 
 
 def test_out_of_range_instants_give_null_dates(spark):

@@ -1,5 +1,6 @@
 """Operators on small rows built here (ties, nulls, repeated keys)."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators.aggregates import share_remark, totals_by_grain
@@ -28,14 +29,14 @@ def test_top_n_keeps_ties(spark):
     assert sorted((r["k"], r["rank"]) for r in out.collect()) == [("a", 1), ("b", 2), ("c", 3), ("d", 3)]
 
 
-def test_with_position_is_stable_and_gapless(spark):
-    data = [9, -16, 21, 23, -30, -49, 21, 30, 30]
-    flags = ["", "", "*", "", "", "", "", "*", ""]
-    rows = [(v, f, i) for i, (v, f) in enumerate(zip(data, flags))]
-    df = spark.createDataFrame(rows, "v int, flag string, pos int").repartition(3)
-    out = with_position(df, [F.col("v"), F.col("pos")], partitions=4).orderBy("position").collect()
-    assert [r["position"] for r in out] == list(range(1, 10))
-    assert [f"{r['v']}{r['flag']}" for r in out] == ["-49", "-30", "-16", "9", "21*", "21", "23", "30*", "30"]
+def test_positions_follow_the_order_without_gaps(spark):
+    rows = spark.range(997).selectExpr("id", "id * 37 % 11 AS price")
+    ranked = with_position(rows, [F.col("price").desc(), F.col("id")], partitions=5)
+    assert dict(ranked.dtypes)["position"] == "bigint"
+    want = sorted(((r.price, r.id) for r in rows.collect()), key=lambda x: (-x[0], x[1]))
+    assert [(r.price, r.id) for r in sorted(ranked.collect(), key=lambda r: r.position)] == want
+    assert {r.position for r in ranked.collect()} == set(range(1, 998))
+    assert "Python" not in ranked._jdf.queryExecution().toString() and "InArrow" not in ranked._jdf.queryExecution().toString()
 
 
 def test_page_returns_requested_slice(spark):
@@ -113,13 +114,16 @@ def test_explode_skips_null_and_empty(spark):
     assert [(r["id"], r["key"], r["value"]) for r in explode_map(df, "m", ["id"]).collect()] == [(1, "k", "v")]
 
 
-def test_mergeable_mean_through_sql(spark):
-    from shopflow.functions.sql import MEAN_AGG, register_sql_functions
-    register_sql_functions(spark, ["mean_finish"])
-    rows = spark.createDataFrame([(20.0,), (19.0,), (18.0,), (None,)], "x double").repartition(3)
-    got = spark.sql(f"SELECT {MEAN_AGG.format('x')} AS m FROM {{t}}", t=rows).first()["m"]
-    empty = spark.sql(f"SELECT {MEAN_AGG.format('x')} AS m FROM {{t}}", t=rows.where("x > 100")).first()["m"]
-    assert got == 19.0 and empty is None
+def test_registered_mean_does_not_depend_on_partitions(spark):
+    from shopflow.functions.java import register_aggregate
+    register_aggregate(spark, "mean_amount")
+    rows = spark.range(2000).selectExpr("id % 3 AS k", "CASE WHEN id % 7 > 0 THEN rand(5) * 1000 END AS x").persist()
+    sql = "SELECT k, mean_amount(x) AS m, avg(x) AS a FROM {t} GROUP BY k ORDER BY k"
+    first, *others = [spark.sql(sql, t=rows.repartition(n)).collect() for n in (1, 3, 16)]
+    assert all([r.m for r in other] == [r.m for r in first] for other in others)
+    assert all(r.m == pytest.approx(r.a, rel=1e-12) for r in first)
+    assert spark.sql("SELECT mean_amount(x) FROM {t}", t=rows.where("x < 0")).first()[0] is None
+    assert str(spark.sql("SELECT mean_amount(double(x)) FROM VALUES ('NaN'), ('1') AS t(x)").first()[0]) == "nan"
 
 
 def test_match_text_on_single_han_character(spark):
@@ -138,3 +142,36 @@ def test_query_tables_chains_views(spark):
                           {"v": visits, "c": cities})
     out = query_tables(spark, "SELECT area, count(*) AS n FROM j GROUP BY area ORDER BY area", {"j": joined})
     assert [(r["area"], r["n"]) for r in out.collect()] == [("North", 2), ("South", 1)]
+
+
+def test_search_reads_only_the_postings_of_its_terms(spark, tmp_path):
+    from math import log
+
+    from shopflow.operators.search import build_index, search_index
+    names = [(1, "red lamp"), (2, "red red chair big"), (3, "blue lamp"), (4, None), (5, "--")]
+    build_index(spark.createDataFrame(names, "id long, name string"), "id", "name", str(tmp_path))
+    got = {r.id: r.score for r in search_index(spark, str(tmp_path), "RED, sofa").collect()}
+    # Four texts of 2 tokens on average, two of them with "red": idf = ln(1 + 2.5 / 2.5).
+    assert got == {1: pytest.approx(log(2) * 2.2 / (1 + 1.2)), 2: pytest.approx(log(2) * 2 * 2.2 / (2 + 1.2 * (0.25 + 0.75 * 2)))}
+    assert search_index(spark, str(tmp_path), "sofa").count() == search_index(spark, str(tmp_path), "").count() == 0
+    assert "In(term" in search_index(spark, str(tmp_path), "red lamp")._jdf.queryExecution().toString()
+
+
+def scanned_rows(df):
+    """Rows that a query's scan read from its files, before any filter."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+
+def test_stored_cells_are_read_by_key(spark, tmp_path):
+    from shopflow.operators.cells import range_scan, write_cells
+    cells = spark.range(40000).selectExpr("lpad(string(id * 7919 % 40000), 5, '0') AS row_key", "'info' AS family", "'a' AS qualifier", "1L AS cell_ts", "uuid() AS value")
+    write_cells(cells, str(tmp_path / "cells"), row_group_bytes=64 << 10)
+    stored = spark.read.parquet(str(tmp_path / "cells"))
+    in_range = stored.where("row_key >= '20000' AND row_key < '20100'")
+    assert scanned_rows(in_range) < 8000
+    # A key that no row group holds, though it lies in the range of one.
+    assert scanned_rows(stored.where("row_key = '20000x'")) == 0
+    assert range_scan(stored, "20000", "20100").count() == 100
+    keys = spark.createDataFrame([("00007", "info", "a"), ("none", "info", "a")], "row_key string, family string, qualifier string")
+    assert [r.row_key for r in point_reads(stored, keys).collect()] == ["00007"]

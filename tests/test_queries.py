@@ -7,6 +7,7 @@ import os
 import pytest
 from oracle import assert_same, duck
 
+from shopflow import cli
 from shopflow.plans import changes, journeys, logs, products, profiles, sales, searchbox, users, visits
 from shopflow.streaming import changes as change_streams
 from shopflow.streaming import logs as log_streams
@@ -109,3 +110,19 @@ def test_cell_table_admin_is_idempotent(spark, data_root):
     assert steps["create"] == (True, 0) and steps["create again"] == (True, 0)
     assert steps["load"][0] and steps["load"][1] > 0
     assert steps["drop"] == (False, None) and steps["drop again"] == (False, None)
+
+
+@pytest.mark.parametrize("name", sorted(cli.JOBS))
+def test_every_job_runs_on_empty_tables(spark, empty_tables, sf0001, name):
+    result = cli.JOBS[name](spark, empty_tables)
+    want = cli.JOBS[name](spark, sf0001)
+    assert result.count() == 0 or name in ("startup_stage_counts", "product_search_stats", "cell_table_admin")
+    assert [(f.name, f.dataType) for f in result.schema] == [(f.name, f.dataType) for f in want.schema]
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, sf0001, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in sorted(os.listdir(sf0001)):
+        spark.read.parquet(os.path.join(sf0001, table)).limit(0).coalesce(1).write.parquet(str(folder / table))
+    return str(folder)
