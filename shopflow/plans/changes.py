@@ -172,7 +172,11 @@ def gmv_totals(facts: DataFrame) -> DataFrame:
 
 
 def gmv_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gmv_totals(order_facts(read_table(spark, data_dir, "row_changes"), with_timing=True))
+    # The winning insert of each order is chosen among these columns only.
+    used = order_images(read_table(spark, data_dir, "row_changes")).select("id", "change_seq", "row_index", "create_time", "total_amount")
+    orders = latest_by_key(used, ["id"], ["change_seq", "row_index"])
+    return gmv_totals(orders.select(split_date("create_time").alias("create_date"), split_hour("create_time").alias("create_hour"),
+                                    F.col("total_amount").alias("amount_text")))
 
 
 GMV_TOTALS_SQL = f"""

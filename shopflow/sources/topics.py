@@ -7,17 +7,26 @@ query checkpoint, so consumption is exactly-once into an idempotent sink.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def topic_options(brokers: str, topic: str, starting_offsets: str = "latest", options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Settings of a subscription to one topic. A stream that goes on from a checkpoint
+    starts at its own offsets, whatever ``starting_offsets`` says."""
+    return {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": starting_offsets, **(options or {})}
+
+
+def decode_records(records: DataFrame) -> DataFrame:
+    """The connector's records with key and value, which are bytes, as text."""
+    return records.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+                          "topic", "partition", "offset", "timestamp")
+
+
 def read_topic(spark: SparkSession, brokers: str, topic: str, starting_offsets: str = "latest",
-               options: dict | None = None) -> DataFrame:
+               options: Mapping[str, str] | None = None) -> DataFrame:
     """Subscribe to one topic: ``key``, ``value`` (strings), ``topic``,
     ``partition``, ``offset`` and ``timestamp`` per record."""
-    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-              .option("subscribe", topic).option("startingOffsets", starting_offsets))
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load().select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
-                                "topic", "partition", "offset", "timestamp")
+    return decode_records(spark.readStream.format("kafka").options(**topic_options(brokers, topic, starting_offsets, options)).load())
