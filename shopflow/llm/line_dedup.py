@@ -47,8 +47,10 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = row.schema["doc_id"].dataType.simpleString()
     hashed = written(row.select("doc_id", "version", "text").mapInArrow(
         _hash_lines, f"doc_id {id_type}, version long, lines array<long>"), "line_hashes")
-    common = (hashed.select("doc_id", F.explode(F.array_distinct("lines")).alias("line")).where("line != 0").distinct()
-              .groupBy("line").count().where(F.col("count") >= min_docs).select("line"))
+    # Written, so that Spark knows its size: a small table is broadcast, and beside a
+    # large one the rows of a very common line can be split over tasks.
+    common = written(hashed.select("doc_id", F.explode(F.array_distinct("lines")).alias("line")).where("line != 0").distinct()
+                     .groupBy("line").count().where(F.col("count") >= min_docs).select("line"), "common_lines")
     dropped = (hashed.select("doc_id", "version", F.posexplode("lines").alias("at", "line"))
                .join(common, "line", "left_semi")
                .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
