@@ -30,6 +30,8 @@ RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 
 _SPAN = "struct<start:int,rank:int,end:int>"
 _FOUND = f"doc_id long, repository string, owner string, spans array<{_SPAN}>, candidates array<struct<start:int,rank:int,end:int,value:long,live:boolean>>"
+# A value that more owners have is a copied example.
+MOST_OWNERS = 2
 
 
 def looks_random(value: str) -> bool:
@@ -77,7 +79,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str | None = None,
-                 owner_col: str = "source", max_owners: int = 2, max_repositories: int = 20) -> DataFrame:
+                 owner_col: str = "source", max_owners: int = MOST_OWNERS, max_repositories: int = 20) -> DataFrame:
     """Spans of secrets in every text, with the ownership of each value.
 
     Each value's distinct repositories and owners are counted over all of
@@ -96,7 +98,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        F.col(owner_col).cast("string").alias("owner"), F.col(text_col).alias("text"))
     found = written(read.mapInArrow(_scan, _FOUND).withColumn("row", F.monotonically_increasing_id()), "secrets")
     values = found.select("row", "repository", "owner", F.explode("candidates").alias("c")).select("row", "repository", "owner", "c.*")
-    owned = values.groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
+    # Written, so that the join below can split a value that very many texts hold.
+    owned = written(values.groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")), "owners")
     judged = (values.join(owned, "value").groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
         "start", "rank", "end", "owners", "repositories",
         (F.col("live") & (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).alias("live")))).alias("findings")))
@@ -118,4 +121,4 @@ def secret_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[(F.size("spans") - n).alias(f"n_{kind}") for kind, n in count.items()], F.sha2(_listed(F.col("spans")), 256).alias("base_sha256"),
         _listed(F.sort_array(F.concat("spans", added))).alias("spans"),
         F.size(F.filter("findings", lambda f: f["live"])).cast("long").alias("n_live"),
-        F.size(F.filter("findings", lambda f: ~f["live"])).cast("long").alias("n_examples"))
+        F.size(F.filter("findings", lambda f: f["owners"] > MOST_OWNERS)).cast("long").alias("n_examples"))
