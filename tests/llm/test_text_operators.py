@@ -244,3 +244,20 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
         kept = {r[0] for r in docs.select("doc_id").collect()}
         assert kept <= ids and len(kept) > 0.6 * len(ids) and (name == "bpe" or docs.columns == columns)
         ids = kept
+
+
+def test_common_lines_equal_counting(spark):
+    # Random documents of few different lines, in other case and spacing, with repeated ids.
+    rng = np.random.default_rng(7)
+    lines = ["Menu", " menu\t", "MENU", "", "  ", "É", "é", "next page", "Next page ", *(f"line {i}" for i in range(12))]
+    rows = [(int(i % 35), "\n".join(rng.choice(lines, rng.integers(0, 9)))) for i in range(40)]
+    holders = {}
+    for i, text in rows:
+        for line in text.split("\n"):
+            holders.setdefault(line.strip(" \t\n\v\f\r").encode().lower(), set()).add(i)
+    want = Counter()
+    for i, text in rows:
+        kept = [x for x in text.split("\n") if not (key := x.strip(" \t\n\v\f\r").encode().lower()) or len(holders[key]) < 6]
+        want[i, "\n".join(kept), text.count("\n") + 1, text.count("\n") + 1 - len(kept)] += 1
+    got = line_dedup.drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_docs=6)
+    assert Counter(map(tuple, got.select("doc_id", "text", "n_lines", "n_dropped").collect())) == want
