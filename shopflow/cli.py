@@ -18,12 +18,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.plans import changes, journeys, logs, products, profiles, sales, searchbox, users, visits
+from shopflow.plans import changes, customers, discovery, journeys, logs, privacy, products, profiles, rings, sales, searchbox, users, visits
 from shopflow.session import build_session
 from shopflow.streaming import changes as change_streams
 from shopflow.streaming import logs as log_streams
 from shopflow.streaming import visits as visit_streams
-from shopflow.streaming import words
+from shopflow.streaming import replica, sessions, words
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "area_top_products": visits.area_top_products_job,
@@ -82,6 +82,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "device_retention": journeys.device_retention_job,
     "alert_rate_by_area": journeys.alert_rate_by_area_job,
     "hot_products_by_session": visit_streams.hot_products_by_session_job,
+    "buyer_profile": customers.buyer_profile_job,
+    "customer_value": customers.customer_value_job,
+    "coupon_abuse_rings": rings.coupon_abuse_rings_job,
+    "search_conversion": discovery.search_conversion_job,
+    "product_recommendations": discovery.product_recommendations_job,
+    "app_sessions": sessions.app_sessions_job,
+    "shop_replica": replica.shop_replica_job,
+    "erase_deleted_users": privacy.erase_deleted_users_job,
 }
 
 

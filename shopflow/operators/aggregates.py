@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import shared_dir
+
 # Label of the remainder share in a share remark ("other").
 REMAINDER_LABEL = "其他"
 
@@ -66,3 +68,26 @@ def totals_by_grain(df: DataFrame, coarse: str, fine: str, aggs: Sequence[Column
     return (df.rollup(coarse, fine).agg(*aggs, level.alias("_g"))
             .where((F.col("_g") == 1) | ((F.col("_g") == 0) & F.col(fine).isNotNull()))
             .drop("_g"))
+
+
+def part_bounds(df: DataFrame, column: str, parts: int) -> DataFrame:
+    """Where the second to last of ``parts`` equally large parts of a column's values begin.
+
+    A value lies in part ``1 + parts * b // n`` if ``b`` of all ``n`` values are smaller.
+    One row with one array: for each part after the first its smallest possible value,
+    null if no value gets there. Equal values are counted first and the distinct ones
+    sorted by range, so that no task gets all rows, however often a value occurs.
+    """
+    shared_dir(df.sparkSession)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (df.groupBy(F.col(column).alias("value")).count().repartitionByRange(tasks, "value")
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    # One row per task.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.groupBy("part").agg(F.sum("count").alias("n")).select("part", F.sum("n").over(before).alias("start"))
+    within = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    smaller = counts.join(F.broadcast(starts), "part").select(
+        "value", (F.coalesce("start", F.lit(0)) + F.coalesce(F.sum("count").over(within), F.lit(0))).alias("smaller"))
+    total = counts.agg(F.sum("count")).scalar()
+    return smaller.withColumn("n", total).agg(
+        F.array(*[F.min(F.when(parts * F.col("smaller") >= k * F.col("n"), F.col("value"))) for k in range(1, parts)]))

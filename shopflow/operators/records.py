@@ -32,6 +32,11 @@ _ONE_VALUE = """CASE WHEN try_parse_json(concat('{"v":', value, '}')) IS NOT NUL
 THEN try_parse_json(value) END"""
 
 
+def field_text_sql(name: str) -> str:
+    """SQL for a field of the JSON object in column ``value``, as text; null if there is none."""
+    return f"try_variant_get({_ONE_VALUE}, '$.{name}', 'string')"
+
+
 def _type_of(path: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
 

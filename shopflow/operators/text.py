@@ -63,3 +63,9 @@ def windows_from_panes(panes: DataFrame, size_s: int, slide_s: int, keys: tuple[
     return totals.where(F.col(value) > 0).select(
         "window_start", (F.col("window_start") + F.make_dt_interval(secs=F.lit(size_s))).alias("window_end"),
         *keys, F.col(value).cast("bigint"))
+
+
+def phrase(line: Column) -> Column:
+    """A line as a search phrase: in lower case, with one space for each run of
+    white space and none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(line), r"(?U)\s+", " "))

@@ -9,8 +9,11 @@ resumes from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.functions.columns import date_of_epoch_ms
 from shopflow.operators.records import EVENT_FIELDS, STARTUP_FIELDS, parse_log_records, rejected_records, valid_records
@@ -58,24 +61,20 @@ def land_raw_logs(streams: dict[str, DataFrame], table: str, checkpoint: str, av
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(["topic", "msg_offset"]).persist()
-        bounds = batch.groupBy("topic").agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).collect()
-        fresh = batch
-        if bounds:
-            landed = read_batches(spark_of(batch), table, batch.schema)
-            cond = None
-            for b in bounds:
-                part = (F.col("topic") == b["topic"]) & F.col("msg_offset").between(b["lo"], b["hi"])
-                cond = part if cond is None else cond | part
-            seen = landed.where(cond & (F.col(BATCH) != batch_id)).select("topic", "msg_offset")
-            fresh = batch.join(seen, ["topic", "msg_offset"], "left_anti")
-        write_batch(fresh, table, batch_id, partition_by=["topic"])
+        write_batch(not_landed(batch, table, batch.schema, batch_id), table, batch_id, partition_by=["topic"])
         batch.unpersist()
 
     return run_each_batch(union, handle, checkpoint, available_now=available_now)
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+def not_landed(batch: DataFrame, table: str, schema: T.StructType | str, batch_id: int) -> DataFrame:
+    """Records of a batch that no other batch has landed in ``table``, by topic and offset."""
+    bounds = batch.groupBy("topic").agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).collect()
+    if not bounds:
+        return batch
+    near = reduce(Column.__or__, [(F.col("topic") == b["topic"]) & F.col("msg_offset").between(b["lo"], b["hi"]) for b in bounds])
+    landed = read_batches(batch.sparkSession, table, schema)
+    return batch.join(landed.where(near & (F.col(BATCH) != batch_id)).select("topic", "msg_offset"), ["topic", "msg_offset"], "left_anti")
 
 
 def raw_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

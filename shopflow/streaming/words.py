@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.text import sliding_rows, windowed_word_counts, word_count, words, windows_from_panes
+from shopflow.operators.text import phrase, sliding_rows, windowed_word_counts, word_count, words, windows_from_panes
 from shopflow.session import job_dir
 from shopflow.sinks.upsert import latest_rows, read_batches, summed_rows, write_batch
 from shopflow.streaming.runner import run_each_batch, run_to_files
@@ -129,8 +129,7 @@ def running_word_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_phrases(lines: DataFrame, table: str, checkpoint: str):
     """Count each micro-batch's search phrases (column ``value``), whatever their
     case and spacing. A later run with the same checkpoint counts only new files."""
-    phrase = F.trim(F.regexp_replace(F.lower("value"), r"(?U)\s+", " "))
-    return transform_batches(lines, lambda batch: batch.groupBy(phrase.alias("phrase")).agg(F.count(F.lit(1)).alias("searches"))
+    return transform_batches(lines, lambda batch: batch.groupBy(phrase(F.col("value")).alias("phrase")).agg(F.count(F.lit(1)).alias("searches"))
                              .where("phrase != ''"), table, checkpoint)
 
 

@@ -8,11 +8,11 @@ import pytest
 from oracle import assert_same, duck
 
 from shopflow import cli
-from shopflow.plans import changes, journeys, logs, products, profiles, sales, searchbox, users, visits
+from shopflow.plans import changes, customers, discovery, journeys, logs, privacy, products, profiles, rings, sales, searchbox, users, visits
 from shopflow.streaming import changes as change_streams
 from shopflow.streaming import logs as log_streams
 from shopflow.streaming import visits as visit_streams
-from shopflow.streaming import words
+from shopflow.streaming import replica, sessions, words
 
 CASES = [
     (visits.area_top_products_job, visits.AREA_TOP_PRODUCTS_SQL),
@@ -73,6 +73,14 @@ CASES = [
     (journeys.device_retention_job, journeys.DEVICE_RETENTION_SQL),
     (journeys.alert_rate_by_area_job, journeys.ALERT_RATE_BY_AREA_SQL),
     (visit_streams.hot_products_by_session_job, journeys.HOT_PRODUCTS_BY_SESSION_SQL),
+    (customers.buyer_profile_job, customers.BUYER_PROFILE_SQL),
+    (customers.customer_value_job, customers.CUSTOMER_VALUE_SQL),
+    (rings.coupon_abuse_rings_job, rings.COUPON_ABUSE_RINGS_SQL),
+    (discovery.search_conversion_job, discovery.SEARCH_CONVERSION_SQL),
+    (discovery.product_recommendations_job, discovery.PRODUCT_RECOMMENDATIONS_SQL),
+    (sessions.app_sessions_job, sessions.APP_SESSIONS_SQL),
+    (replica.shop_replica_job, replica.SHOP_REPLICA_SQL),
+    (privacy.erase_deleted_users_job, privacy.ERASE_DELETED_USERS_SQL),
 ]
 
 
