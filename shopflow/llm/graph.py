@@ -1,52 +1,5 @@
-"""Tables kept in the shared folder, and connected components of link tables."""
+"""Written tables and connected components, as the text operators use them."""
 
-from __future__ import annotations
+from shopflow.operators.graph import components, written
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from shopflow.session import run_dir
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the cluster's shared folder and read it back.
-
-    Later steps start from the files, so a lost executor costs no more than the
-    step that was running, and expensive steps run once.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _all_stars(edges: DataFrame) -> bool:
-    """True if every node ``u`` has one parent ``v``, which has none itself."""
-    ends = (edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
-            .union(edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
-    return not ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1").take(1)
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Smallest node reachable from each linked node.
-
-    ``links`` has two columns of whole numbers, one row for each link in either
-    direction. Returns ``node`` and ``root`` for every node that has a link,
-    roots included. Links are re-hung in rounds, alternately onto the smallest
-    neighbour of larger and of smaller nodes, until each tree is a star; the
-    table never grows beyond the links, and nothing but one row a round reaches
-    the driver.
-    """
-    a, b = links.columns
-    edges = (links.where(F.col(a) != F.col(b))
-             .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
-    edges = written(edges, "links")
-    while not _all_stars(edges):
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (both.where("v > u").join(least, "u").where("v != m")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        edges = written(large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                        .union(least.select("u", F.col("m").alias("v"))).distinct(), "links")
-    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(roots)
+__all__ = ["components", "written"]
