@@ -53,7 +53,9 @@ def parse_log_records(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     mid_ok = (_type_of("$.mid") == "STRING") & (_text_of("$.mid") != "")
     ts_ok = (ts_type == "BIGINT") | ((ts_type == "STRING") & ts_text.rlike(r"^[0-9]+\z"))
     ts = F.when(ts_ok, F.expr("try_cast(try_variant_get(_v, '$.ts', 'string') AS BIGINT)"))
-    parsed = raw.withColumn("_v", F.expr(_ONE_VALUE))
+    # As the only element of an exploded array the value is parsed once a record. As a plain
+    # column, filters on the fields would parse it anew for each time they name one.
+    parsed = raw.select("*", F.explode(F.array(F.expr(_ONE_VALUE))).alias("_v"))
     parsed = parsed.select(*raw.columns, *[_text_of(f"$.{f}").alias(f) for f in fields],
                            ts.alias("ts"), mid_ok.alias("_mid_ok"))
     valid = F.coalesce(F.col("_mid_ok") & F.col("ts").isNotNull(), F.lit(False))

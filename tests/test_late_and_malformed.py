@@ -53,3 +53,12 @@ def test_repeated_visit_rows_are_clicks(spark):
     products = spark.createDataFrame([(1, "lamp"), (2, "desk")], "product_id long, product_name string")
     got = area_top_products(visits, cities, products).orderBy("rank").collect()
     assert [(r.product_name, r.click_count, r.city_remark, r["rank"]) for r in got] == [("lamp", 2, "Aix 100%", 1), ("desk", 1, "Aix 100%", 2)]
+
+
+def test_filters_do_not_parse_a_record_again(spark):
+    # A record made up for the test.
+    raw = spark.createDataFrame([(1, '{"mid": "m", "ts": 5, "evid": "coupon"}')], "msg_offset long, value string").repartition(1)
+    coupons = parse_log_records(raw, EVENT_FIELDS).where("valid AND evid = 'coupon' AND ts > 1")
+    # The text is parsed as an element, as a field and by itself.
+    assert coupons._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") <= 3
+    assert coupons.count() == 1
