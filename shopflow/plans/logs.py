@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import date_of_epoch_ms
 from shopflow.operators.aggregates import ordered_list, sorted_distinct, totals_by_grain
+from shopflow.operators.graph import written
 from shopflow.operators.records import (
     EVENT_FIELDS,
     STARTUP_FIELDS,
@@ -304,7 +305,9 @@ def coupon_alerts(events: DataFrame, window_ms: int = 300_000, slide_ms: int = 5
 
 
 def coupon_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coupon_alerts(parse_event_logs_job(spark, data_dir))
+    """Alerts over the whole event log, which is parsed once and then read several times."""
+    events = parse_event_logs_job(spark, data_dir).select("mid", "ts", "msg_offset", "evid", "uid", "itemid")
+    return written(coupon_alerts(written(events, "parsed_events")), "alerts")
 
 
 COUPON_ALERTS_SQL = f"""

@@ -82,3 +82,9 @@ def test_alert_after_click_leaves_window(spark):
     out = coupon_alerts(events).collect()
     assert sorted(r["ts"] - base for r in out) == [355_000, 400_000]
     assert {tuple(r["events"]) for r in out} == {("coupon", "coupon", "coupon")}
+
+
+def test_alerts_are_found_once_and_then_read(spark, sf0001):
+    from shopflow.plans.logs import coupon_alerts_job
+    files = coupon_alerts_job(spark, sf0001).inputFiles()
+    assert files and not any("event_msgs" in f for f in files)
