@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.operators.relational import tasks_for
 from shopflow.plans.logs import (
     COUPON_ALERTS_SQL,
     DAILY_ACTIVE_DEVICES_SQL,
@@ -22,15 +23,17 @@ def page_flow(visits: DataFrame) -> DataFrame:
 
     A view is a distinct session, second and page. Views are put in order within
     each hour of a session, and the hours are then joined end to start, so that
-    a crawler's endless session is never sorted in one task.
+    a crawler's endless session is never sorted in one task. The longer the log, the
+    more tasks share it, so that none needs more memory.
     """
+    tasks = tasks_for(visits)
     views = (visits.select("session_id", F.substring("action_time", 1, 13).alias("hour"), "action_time", "page_id")
-             .repartition("session_id", "hour").distinct())
+             .repartition(tasks, "session_id", "hour").distinct())
     in_hour = Window.partitionBy("session_id", "hour").orderBy("action_time", "page_id")
     within = views.select(F.col("page_id").alias("from_page"), F.lead("page_id").over(in_hour).alias("to_page"))
     at = F.struct("action_time", "page_id")
     hours = views.groupBy("session_id", "hour").agg(F.min(at)["page_id"].alias("first"), F.max(at)["page_id"].alias("last"))
-    between = hours.select(F.col("last").alias("from_page"),
+    between = hours.repartition(tasks, "session_id").select(F.col("last").alias("from_page"),
                            F.lead("first").over(Window.partitionBy("session_id").orderBy("hour")).alias("to_page"))
     steps = within.union(between).where("to_page IS NOT NULL").groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions"))
     seen = views.groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("from_views"))

@@ -175,3 +175,9 @@ def test_stored_cells_are_read_by_key(spark, tmp_path):
     assert range_scan(stored, "20000", "20100").count() == 100
     keys = spark.createDataFrame([("00007", "info", "a"), ("none", "info", "a")], "row_key string, family string, qualifier string")
     assert [r.row_key for r in point_reads(stored, keys).collect()] == ["00007"]
+
+
+def test_larger_tables_are_dealt_to_more_tasks(spark):
+    from shopflow.operators.relational import tasks_for
+    assert tasks_for(spark.range(100), rows=3) == 34
+    assert tasks_for(spark.range(100)) == tasks_for(spark.range(0)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
