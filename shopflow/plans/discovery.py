@@ -55,7 +55,7 @@ SELECT phrase, sum(searches), sum(clicks), sum(orders), sum(payments), sum(order
 
 # -- recommendations ----------------------------------------------------------------
 
-# So many of a product's most similar products are tried first.
+# The first part of a product's list of similar ones is shorter than twice this, each later one twice as long.
 NEAREST = 50
 
 
@@ -75,39 +75,41 @@ def similar_products(clicks: DataFrame) -> DataFrame:
     return scored.union(scored.select("candidate", "product_id", "score"))
 
 
-def _best(clicked: DataFrame, similar: DataFrame, n: int) -> DataFrame:
-    """The ``n`` best products that each user hasn't clicked yet."""
-    found = clicked.join(similar, "product_id").groupBy("user_id", "candidate").agg(
-        F.max(F.struct("score", (-F.col("product_id")).alias("because"))).alias("best"))
-    new = found.join(clicked.withColumnRenamed("product_id", "candidate"), ["user_id", "candidate"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.desc("best.score"), "candidate")
-    return new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
-        "user_id", F.col("candidate").alias("product_id"), "rank", "best.score", (-F.col("best.because")).alias("because_of"))
+def worthwhile_candidates(clicked: DataFrame, similar: DataFrame, n: int, nearest: int = NEAREST) -> DataFrame:
+    """Similar products that can be among the best ``n`` new ones of a user, once for each clicked one they are similar to.
 
+    A user who clicked ``m`` products needs only the ``n + m - 1`` most similar ones of each: at
+    least ``n`` of them are new to the user and at least as good as all that follow. The last
+    of these also bounds what the user can get, so that worse products of the other lists
+    are left out before they are shuffled. Lists are joined in parts, of which few users
+    need more than the first; ``nearest`` sets their size and never changes the result.
+    """
+    def part(place: str):
+        return F.greatest(F.floor(F.log2(F.col(place) / nearest)), F.lit(0)).cast("int")
 
-def product_recommendations(visits: DataFrame, n: int = 10, nearest: int = NEAREST) -> DataFrame:
-    """``n`` products for every visitor, each explained by the most similar one they clicked.
+    standing = F.struct("score", (-F.col("candidate")).alias("id"))
+    users = clicked.groupBy("user_id").agg((F.count(F.lit(1)) + n - 1).cast("int").alias("reach"))
+    reaching = written(clicked.join(users, "user_id"), "reaching")
+    bounds = (reaching.join(similar.withColumnRenamed("place", "reach"), ["product_id", "reach"])
+              .groupBy("user_id").agg(F.max(standing).alias("bound")))
+    wanted = reaching.join(bounds, "user_id", "left").withColumn("part", F.explode(F.sequence(F.lit(0), part("reach"))))
+    return (wanted.join(similar.withColumn("part", part("place")), ["product_id", "part"])
+            .where((F.col("place") <= F.col("reach")) & (F.col("bound").isNull() | (standing >= F.col("bound"))))
+            .select("user_id", "product_id", "candidate", "score"))
 
-    Only the ``nearest`` products of each clicked one are tried first. That is all a user needs
-    if the last product found is better than any that was left out; users for whom
-    it isn't, such as those who clicked most of the shop, are matched with all similar
-    products. So ``nearest`` changes the work but never the result.
-    """
+
+def product_recommendations(visits: DataFrame, n: int = 10, nearest: int = NEAREST) -> DataFrame:
+    """``n`` products for every visitor, each explained by the most similar one they clicked."""
     clicks = visits.where(F.col("click_product_id") != NOT_A_CLICK).select("user_id", "session_id", F.col("click_product_id").alias("product_id"))
     clicked = written(clicks.select("user_id", "product_id").distinct(), "clicked")
     place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("score"), "candidate"))
     similar = written(similar_products(clicks).withColumn("place", place), "nearest_products")
-    first = written(_best(clicked, similar.where(F.col("place") <= nearest), n), "first_recommendations")
-
-    def standing(product: str):
-        return F.struct("score", (-F.col(product)).alias("id"))
-
-    left_out = (clicked.join(similar.where(F.col("place") == nearest + 1), "product_id")
-                .groupBy("user_id").agg(F.max(standing("candidate")).alias("left_out")))
-    last = first.where(F.col("rank") == n).select("user_id", standing("product_id").alias("last"))
-    again = written(left_out.join(last, "user_id", "left").where("last IS NULL OR last <= left_out").select("user_id"), "unfinished_users")
-    rest = _best(clicked.join(again, "user_id", "left_semi"), similar, n)
-    return first.join(again, "user_id", "left_anti").unionByName(rest)
+    found = worthwhile_candidates(clicked, similar, n, nearest).groupBy("user_id", "candidate").agg(
+        F.max(F.struct("score", (-F.col("product_id")).alias("because"))).alias("best"))
+    new = found.join(clicked.withColumnRenamed("product_id", "candidate"), ["user_id", "candidate"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.desc("best.score"), "candidate")
+    return new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        "user_id", F.col("candidate").alias("product_id"), "rank", "best.score", (-F.col("best.because")).alias("because_of"))
 
 
 def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:

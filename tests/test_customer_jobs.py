@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.aggregates import part_bounds
 from shopflow.plans.customers import customer_value
-from shopflow.plans.discovery import product_recommendations, search_conversion
+from shopflow.plans.discovery import product_recommendations, search_conversion, worthwhile_candidates
 from shopflow.plans.privacy import USER_OF, deleted_users, erase_users
 from shopflow.plans.rings import coupon_abuse_rings
 from shopflow.tables import read_table
@@ -50,6 +50,16 @@ def test_nearest_products_never_change_recommendations(spark, sf0001):
     assert few == all_ and len(few) > 100
 
 
+def test_products_that_no_user_can_get_are_left_out(spark):
+    # Product 1 is similar to forty products, product 2 to forty worse ones.
+    rows = [(p, 100 * p + i, 1 / (p * 100 + i), i) for p in (1, 2) for i in range(1, 41)]
+    similar = spark.createDataFrame(rows, "product_id long, candidate long, score double, place int")
+    clicked = spark.createDataFrame([(7, 1), (7, 2), (8, 2)], "user_id long, product_id long")
+    got = {(r["user_id"], r["candidate"]) for r in worthwhile_candidates(clicked, similar, 3).collect()}
+    # User 7 clicked two products, one of which could be among the first four.
+    assert got == {(7, 101), (7, 102), (7, 103), (7, 104), (8, 201), (8, 202), (8, 203)}
+
+
 def test_erasure_removes_only_deleted_users_and_only_once(spark, sf0001, tmp_path):
     users = deleted_users(read_table(spark, sf0001, "row_changes")).union(spark.createDataFrame([("7",), ("nobody",)], "user_id string"))
     tables = {name: read_table(spark, sf0001, name) for name in USER_OF}
